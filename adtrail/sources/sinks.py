@@ -1,0 +1,32 @@
+"""Writers that hand reports to BI tools and downstream jobs."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def write_report(df: DataFrame, path: str, partition_by: Sequence[str] = (),
+                 mode: str = "overwrite", fmt: str = "parquet") -> str:
+    """Write a report as files.
+
+    With ``partition_by``, an overwrite replaces only the partitions present
+    in ``df`` (dynamic partition overwrite), so rerunning one month or one
+    shard leaves the others untouched.
+    """
+    writer = df.write.mode(mode).format(fmt)
+    if partition_by:
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+    writer.save(path)
+    return path
+
+
+def write_sorted_report(df: DataFrame, path: str, mode: str = "overwrite") -> str:
+    """Write a globally sorted report; part files keep the sort order by name."""
+    df.write.mode(mode).parquet(path)
+    return path
+
+
+def read_report(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    return spark.read.format(fmt).load(path)
