@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtrail.plans import ad_facts, ad_reports
-from adtrail.sources.tables import read_ad_tables
+from adtrail.plans import ad_facts, ad_quality, ad_reports, event_reports
+from adtrail.sources.tables import read_ad_tables, read_web_events
 
 
 # --- ad reports ---------------------------------------------------------------------------
@@ -78,3 +78,132 @@ def ad_facts_unified(spark: SparkSession, root: str) -> DataFrame:
 
 def social_ads_named(spark: SparkSession, root: str) -> DataFrame:
     return ad_facts.social_ads_named(read_ad_tables(spark, root))
+
+
+# --- ad data quality ----------------------------------------------------------------------
+
+def ad_fact_validation(spark: SparkSession, root: str) -> DataFrame:
+    return ad_quality.ad_fact_validation(read_ad_tables(spark, root))
+
+
+def unmatched_ad_references(spark: SparkSession, root: str) -> DataFrame:
+    return ad_quality.unmatched_ad_references(read_ad_tables(spark, root))
+
+
+def ad_data_quality_daily(spark: SparkSession, root: str) -> DataFrame:
+    return ad_quality.ad_data_quality_daily(read_ad_tables(spark, root))
+
+
+def campaign_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    return ad_quality.campaign_name_variants(read_ad_tables(spark, root))
+
+
+def adset_dimension_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return ad_quality.adset_dimension_conflicts(read_ad_tables(spark, root))
+
+
+def url_parameters_decoded(spark: SparkSession, root: str) -> DataFrame:
+    return ad_quality.url_parameters_decoded(read_ad_tables(spark, root))
+
+
+def utm_parameter_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return ad_quality.utm_parameter_pairs(read_ad_tables(spark, root))
+
+
+# --- clickstream reports -----------------------------------------------------------------
+
+
+def events_flat(spark: SparkSession, root: str) -> DataFrame:
+    return event_reports.events_flat(read_web_events(spark, root))
+
+
+def event_params_long(spark: SparkSession, root: str) -> DataFrame:
+    return event_reports.event_params_long(read_web_events(spark, root))
+
+
+def funnel_event_extract(spark: SparkSession, root: str) -> DataFrame:
+    return event_reports.funnel_event_extract(read_web_events(spark, root))
+
+
+def page_path_of_urls(spark: SparkSession, root: str) -> DataFrame:
+    return event_reports.page_path_of_urls(read_web_events(spark, root))
+
+
+def channel_conversion_daily(spark: SparkSession, root: str) -> DataFrame:
+    return event_reports.channel_conversion_daily(read_web_events(spark, root))
+
+
+def funnel_by_device(spark: SparkSession, root: str) -> DataFrame:
+    return event_reports.funnel_by_device(read_web_events(spark, root))
+
+
+def funnel_by_country(spark: SparkSession, root: str) -> DataFrame:
+    return event_reports.funnel_by_country(read_web_events(spark, root))
+
+
+def daily_funnel_steps(spark: SparkSession, root: str) -> DataFrame:
+    return event_reports.daily_funnel_steps(read_web_events(spark, root))
+
+
+def landing_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return event_reports.landing_sessions(read_web_events(spark, root))
+
+
+def landing_page_conversion(spark: SparkSession, root: str) -> DataFrame:
+    return event_reports.landing_page_conversion(read_web_events(spark, root))
+
+
+def landing_page_conversion_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    return event_reports.landing_page_conversion_by_channel(read_web_events(spark, root))
+
+
+def page_path_popularity(spark: SparkSession, root: str) -> DataFrame:
+    return event_reports.page_path_popularity(read_web_events(spark, root))
+
+
+def session_summary(spark: SparkSession, root: str) -> DataFrame:
+    return event_reports.session_summary(read_web_events(spark, root))
+
+
+def engagement_purchase_correlation(spark: SparkSession, root: str) -> DataFrame:
+    return event_reports.engagement_purchase_correlation(read_web_events(spark, root))
+
+
+def engagement_correlation_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    return event_reports.engagement_correlation_by_channel(read_web_events(spark, root))
+
+
+def session_duration_daily(spark: SparkSession, root: str) -> DataFrame:
+    return event_reports.session_duration_daily(read_web_events(spark, root))
+
+
+def time_to_purchase(spark: SparkSession, root: str) -> DataFrame:
+    return event_reports.time_to_purchase(read_web_events(spark, root))
+
+
+def new_vs_returning_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return event_reports.new_vs_returning_sessions(read_web_events(spark, root))
+
+
+def session_key_collisions(spark: SparkSession, root: str) -> DataFrame:
+    return event_reports.session_key_collisions(read_web_events(spark, root))
+
+
+def daily_active_devices(spark: SparkSession, root: str) -> DataFrame:
+    return event_reports.daily_active_devices(read_web_events(spark, root))
+
+
+def hourly_event_counts(spark: SparkSession, root: str) -> DataFrame:
+    return event_reports.hourly_event_counts(read_web_events(spark, root))
+
+
+def late_event_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    return event_reports.late_event_arrivals(read_web_events(spark, root))
+
+
+def duplicate_event_report(spark: SparkSession, root: str) -> DataFrame:
+    return event_reports.duplicate_event_report(read_web_events(spark, root))
+
+
+def event_param_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return event_reports.event_param_inventory(read_web_events(spark, root))

@@ -70,7 +70,7 @@ def session_key_sql(user: str = "user_pseudo_id") -> str:
 
 def param_sql(key: str, slot: str, params: str = "event_params") -> str:
     """Slot of the first parameter entry with the key; NULL when absent."""
-    return f"(list_filter({params}, p -> p.key = '{key}')[1]).value.{slot}"
+    return f"(list_filter({params}, lambda p: p.key = '{key}')[1]).value.{slot}"
 
 
 def utc_date_sql(col: str = "event_timestamp") -> str:

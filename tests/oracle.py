@@ -28,9 +28,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6) + 0.0
+        return v + 0.0
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6) + 0.0
+        return float(v) + 0.0
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -46,8 +46,26 @@ def _norm(v):
     return v
 
 
+def _coarse(x):
+    if isinstance(x, float):
+        return round(x, 3)
+    if isinstance(x, tuple):
+        return tuple(_coarse(y) for y in x)
+    return x
+
+
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x)), _coarse(x) if x is not None else 0) for x in row)
+
+
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, int) or isinstance(a, int) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 def rows_of_spark(df):
@@ -67,4 +85,4 @@ def assert_same(df, con, sql, ordered: bool = False):
     if not ordered:
         got, want = sorted(got, key=_key), sorted(want, key=_key)
     for i, (g, w) in enumerate(zip(got, want)):
-        assert g == w, f"row {i}: spark={g} duckdb={w}"
+        assert _close(g, w), f"row {i}: spark={g} duckdb={w}"

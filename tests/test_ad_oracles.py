@@ -3,7 +3,7 @@
 import pytest
 
 from adtrail import jobs
-from adtrail.plans import ad_facts, ad_reports
+from adtrail.plans import ad_facts, ad_quality, ad_reports
 
 from .oracle import assert_same, duck
 
@@ -24,6 +24,13 @@ CASES = [
     (jobs.utm_campaign_tags, ad_facts.UTM_CAMPAIGN_TAGS_SQL, False),
     (jobs.ad_facts_unified, ad_facts.AD_FACTS_UNIFIED_SQL, False),
     (jobs.social_ads_named, ad_facts.SOCIAL_ADS_NAMED_SQL, False),
+    (jobs.ad_fact_validation, ad_quality.AD_FACT_VALIDATION_SQL, False),
+    (jobs.unmatched_ad_references, ad_quality.UNMATCHED_AD_REFERENCES_SQL, False),
+    (jobs.ad_data_quality_daily, ad_quality.AD_DATA_QUALITY_DAILY_SQL, False),
+    (jobs.campaign_name_variants, ad_quality.CAMPAIGN_NAME_VARIANTS_SQL, False),
+    (jobs.adset_dimension_conflicts, ad_quality.ADSET_DIMENSION_CONFLICTS_SQL, False),
+    (jobs.url_parameters_decoded, ad_quality.URL_PARAMETERS_DECODED_SQL, False),
+    (jobs.utm_parameter_pairs, ad_quality.UTM_PARAMETER_PAIRS_SQL, False),
 ]
 
 
