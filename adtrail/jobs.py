@@ -1,5 +1,9 @@
 """One entry point per report, taking (spark, tables_root).
 
+Jobs that write (loads, exports, models) take an optional target folder;
+without one they write to a fresh folder under the cluster's shared
+checkpoint directory (``spark.checkpoint.dir``).
+
 ``tables_root`` is the folder holding the input tables as
 ``<name>.parquet``. Each function reads what its report needs with the
 declared schemas and returns the report as a lazy DataFrame; nothing is
@@ -8,9 +12,13 @@ computed until the caller writes or collects it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from adtrail.plans import ad_facts, ad_quality, ad_reports, event_reports
+from adtrail.plans import (ad_facts, ad_quality, ad_reports, approx, attribution, event_reports,
+                           loads, propensity)
+from adtrail.session import shared_work_dir
 from adtrail.sources.tables import read_ad_tables, read_web_events
 
 
@@ -207,3 +215,69 @@ def duplicate_event_report(spark: SparkSession, root: str) -> DataFrame:
 
 def event_param_inventory(spark: SparkSession, root: str) -> DataFrame:
     return event_reports.event_param_inventory(read_web_events(spark, root))
+
+
+# --- approximate reports --------------------------------------------------------------------
+
+def approx_daily_active_devices(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_daily_active_devices(read_web_events(spark, root))
+
+
+def approx_channel_conversion(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_channel_conversion(read_web_events(spark, root))
+
+
+def approx_session_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_session_time_quantiles(read_web_events(spark, root))
+
+
+def sampled_engagement_correlation(spark: SparkSession, root: str) -> DataFrame:
+    return approx.sampled_engagement_correlation(read_web_events(spark, root))
+
+
+def approx_top_landing_pages(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_top_landing_pages(read_web_events(spark, root))
+
+
+# --- ads beside site sessions ---------------------------------------------------------------
+
+def campaign_cost_per_session(spark: SparkSession, root: str) -> DataFrame:
+    return attribution.campaign_cost_per_session(read_ad_tables(spark, root),
+                                                 read_web_events(spark, root))
+
+
+def campaign_monthly_spend_vs_site(spark: SparkSession, root: str) -> DataFrame:
+    return attribution.campaign_monthly_spend_vs_site(read_ad_tables(spark, root),
+                                                      read_web_events(spark, root))
+
+
+# --- model --------------------------------------------------------------------------------
+
+def session_purchase_propensity(spark: SparkSession, root: str,
+                                model_path: str | None = None) -> DataFrame:
+    model_path = model_path or shared_work_dir(spark, "purchase-propensity-model")
+    return propensity.session_purchase_propensity(read_web_events(spark, root), model_path)
+
+
+# --- loads and exports ----------------------------------------------------------------------
+
+def event_shard_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    target = target or shared_work_dir(spark, "web-events-by-shard")
+    return loads.load_event_shards(read_web_events(spark, root), target)
+
+
+def ad_facts_unified_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    target = target or shared_work_dir(spark, "ad-facts-unified")
+    return loads.load_ad_facts(read_ad_tables(spark, root), target)
+
+
+def sql_url_decode_function(spark: SparkSession, root: str) -> DataFrame:
+    return loads.decode_with_sql_function(read_ad_tables(spark, root))
+
+
+def report_export_bundle(spark: SparkSession, root: str, out: str | None = None,
+                         start: dt.date = dt.date(2020, 1, 1),
+                         end: dt.date = dt.date(2021, 12, 31)) -> DataFrame:
+    out = out or shared_work_dir(spark, "report-bundle")
+    return loads.export_report_bundle(read_ad_tables(spark, root), read_web_events(spark, root),
+                                      out, start, end)
