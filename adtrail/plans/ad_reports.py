@@ -30,7 +30,7 @@ def _totals() -> list:
     return [F.sum(c).alias(f"total_{c}") for c in ("spend", "impressions", "clicks", "value")]
 
 
-def _rounded_kpis() -> list:
+def rounded_kpis() -> list:
     return [
         kpi_ctr("total_clicks", "total_impressions").alias("ctr"),
         kpi_cpc("total_spend", "total_clicks").alias("cpc"),
@@ -42,7 +42,7 @@ def _rounded_kpis() -> list:
 def kpi_rollup(facts: DataFrame, keys: list[str]) -> DataFrame:
     """Totals and rounded CTR, CPC, CPM, ROMI per group of zero-filled facts."""
     sums = facts.groupBy(*keys).agg(*_totals())
-    return sums.select(*keys, *TOTALS, *_rounded_kpis())
+    return sums.select(*keys, *TOTALS, *rounded_kpis())
 
 
 # --- daily platform / campaign / ad-set reports -------------------------------------------

@@ -27,7 +27,8 @@ from adtrail.sources.tables import shard_prefix, shard_range
 SID = "ga_session_id"
 
 
-def _key() -> Column:
+def session_key_column() -> Column:
+    """user_pseudo_id followed by the ga_session_id int slot; the funnel reports' session key."""
     return session_key("user_pseudo_id", param_int("event_params", SID))
 
 
@@ -111,7 +112,7 @@ def conversion_counts(events: DataFrame, keys: dict[str, Column]) -> DataFrame:
     rows = events.where(F.col("event_name").isin(*CONVERSION_EVENTS)).select(
         utc_date("event_timestamp").alias("event_date"),
         *[c.alias(n) for n, c in keys.items()],
-        "event_name", _key().alias("session_key"))
+        "event_name", session_key_column().alias("session_key"))
     steps = {"cart": F.col("event_name") == "add_to_cart",
              "checkout": F.col("event_name") == "begin_checkout",
              "purchase": F.col("event_name") == "purchase"}
@@ -157,7 +158,7 @@ def daily_funnel_steps(events: DataFrame) -> DataFrame:
     per step.
     """
     rows = events.select(utc_date("event_timestamp").alias("event_date"), "event_name",
-                         _key().alias("session_key"))
+                         session_key_column().alias("session_key"))
     steps = {s: F.col("event_name") == s for s in FUNNEL_STEPS}
     per_day = session_step_counts(rows, ["event_date"], "session_key", steps)
     long = per_day.unpivot(["event_date"], list(FUNNEL_STEPS), "step", "sessions")
@@ -175,13 +176,13 @@ def landing_sessions(events: DataFrame, start: str = "20200101", end: str = "202
     """Session key and landing page path of every session_start event in the shard range."""
     rows = shard_range(events, start, end).where(F.col("event_name") == "session_start")
     loc = param_string("event_params", "page_location")
-    return rows.select("table_suffix", _key().alias("session_key"), loc.alias("page_location")) \
+    return rows.select("table_suffix", session_key_column().alias("session_key"), loc.alias("page_location")) \
         .withColumn("page_path", page_path("page_location"))
 
 
 def _purchase_keys(events: DataFrame, start: str, end: str) -> DataFrame:
     rows = shard_range(events, start, end).where(F.col("event_name") == "purchase")
-    return (rows.select(_key().alias("session_key")).where(F.col("session_key").isNotNull())
+    return (rows.select(session_key_column().alias("session_key")).where(F.col("session_key").isNotNull())
             .distinct().withColumn("purchased_key", F.col("session_key")))
 
 
@@ -195,7 +196,7 @@ def landing_page_sessions(events: DataFrame, start: str, end: str,
     keys = keys or {}
     starts = shard_range(events, start, end).where(F.col("event_name") == "session_start")
     pairs = starts.select(
-        _key().alias("session_key"),
+        session_key_column().alias("session_key"),
         page_path(param_string("event_params", "page_location")).alias("page_path"),
         *[c.alias(n) for n, c in keys.items()]).distinct()
     return pairs.join(_purchase_keys(events, start, end), "session_key", "left")
@@ -230,7 +231,7 @@ def page_path_popularity(events: DataFrame) -> DataFrame:
     views = events.where(F.col("event_name") == "page_view").select(
         utc_date("event_timestamp").alias("event_date"),
         page_path(param_string("event_params", "page_location")).alias("page_path"),
-        "user_pseudo_id", _key().alias("session_key"))
+        "user_pseudo_id", session_key_column().alias("session_key"))
     return views.groupBy("event_date", "page_path").agg(
         F.count(F.lit(1)).alias("views"),
         F.count_distinct("user_pseudo_id").alias("devices"),
@@ -251,13 +252,17 @@ def session_rows(events: DataFrame) -> DataFrame:
     ).where(F.col("user_pseudo_id").isNotNull() & F.col(SID).isNotNull())
 
 
-def session_features(events: DataFrame) -> DataFrame:
+def session_features(events: DataFrame, rows_hook=None, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """One row per (user_pseudo_id, ga_session_id) with its engagement and purchase features.
 
     Columns: user_pseudo_id, ga_session_id, events, is_engaged_count,
     activity_time_msec, purchased, purchase_events, first_ts, last_ts,
     landing_page, first_channel (source, medium of the earliest event),
     first_device, first_page, min_session_number, first_purchase_ts.
+
+    ``rows_hook`` may add columns (or a watermark) to the session rows before
+    aggregation, and ``extra_keys`` names extra grouping columns that are
+    functions of the session identity; the streaming summary uses both.
     """
     is_start = F.col("event_name") == "session_start"
     landing = F.min(F.when(is_start, F.struct(
@@ -269,7 +274,10 @@ def session_features(events: DataFrame) -> DataFrame:
         F.col("device.category").alias("device"),
         F.col("page_location").isNull().alias("no_page"), F.col("page_location").alias("page")))
     is_purchase = F.col("event_name") == "purchase"
-    agg = session_rows(events).groupBy("user_pseudo_id", SID).agg(
+    rows = session_rows(events)
+    if rows_hook is not None:
+        rows = rows_hook(rows)
+    agg = rows.groupBy("user_pseudo_id", SID, *extra_keys).agg(
         F.count(F.lit(1)).alias("events"),
         count_if(F.col("session_engaged") == "1").alias("is_engaged_count"),
         F.sum(F.coalesce(F.col("engagement_time_msec"), F.lit(0))).alias("activity_time_msec"),
@@ -288,6 +296,7 @@ def session_features(events: DataFrame) -> DataFrame:
         F.col("__first.medium").alias("first_medium"),
         F.col("__first.device").alias("first_device"),
         F.col("__first.page").alias("first_page"),
+        *extra_keys,
     )
 
 
@@ -386,7 +395,7 @@ def daily_active_devices(events: DataFrame) -> DataFrame:
     counted per day. The work grows with distinct device-days times seven.
     """
     rows = events.select(utc_date("event_timestamp").alias("event_date"), "user_pseudo_id",
-                         _key().alias("session_key"))
+                         session_key_column().alias("session_key"))
     daily = rows.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("user_pseudo_id").alias("devices"),

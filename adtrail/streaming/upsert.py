@@ -1,0 +1,68 @@
+"""Idempotent upsert of micro-batch results into a partitioned Parquet table.
+
+Each micro-batch carries the full, current values of the keys it changed.
+The partitions those keys live in are rebuilt as (stored rows of other
+keys) + (changed rows) and written with dynamic partition overwrite. A
+micro-batch replayed after a failure rebuilds the same partitions with the
+same values, so replays never double count. The rebuilt rows are
+checkpointed to the cluster's checkpoint directory before the write,
+cutting their lineage to the files being replaced.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from adtrail.operators.joins import broadcast_if_small
+from adtrail.session import shared_work_dir
+
+
+def _ensure_checkpoint_dir(df: DataFrame) -> None:
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_work_dir(spark, "checkpoints"))
+
+
+def read_table(df_schema, spark, target: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(df_schema).parquet(target)
+    except AnalysisException:
+        return None
+
+
+def upsert_partitions(changes: DataFrame, target: str, keys: Sequence[str],
+                      partition_col: str) -> None:
+    """Upsert ``changes`` (one row per key) into ``target`` partitioned by ``partition_col``.
+
+    ``partition_col`` must be a function of the key, so a key never moves
+    between partitions. Keys compare NULL-safely.
+    """
+    spark = changes.sparkSession
+    changes = changes.persist()
+    try:
+        current = read_table(changes.schema, spark, target)
+        if current is None:
+            merged = changes
+        else:
+            affected = broadcast_if_small(changes.select(partition_col).distinct())
+            stored = current.join(affected, partition_col, "left_semi")
+            changed_keys = changes.select(*[F.col(k).alias(f"__k_{k}") for k in keys])
+            cond = [stored[k].eqNullSafe(changed_keys[f"__k_{k}"]) for k in keys]
+            kept = stored.join(changed_keys, cond, "left_anti")
+            _ensure_checkpoint_dir(changes)
+            merged = kept.unionByName(changes).checkpoint(eager=True)
+        cols = [c for c in merged.columns if c != partition_col] + [partition_col]
+        (merged.select(*cols).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_col).parquet(target))
+    finally:
+        changes.unpersist()
+
+
+def read_upserted(spark, target: str, schema, columns: Sequence[str]) -> DataFrame:
+    """The upserted table with its columns in report order."""
+    return spark.read.schema(schema).parquet(target).select(*columns)
