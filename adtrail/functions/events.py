@@ -26,28 +26,40 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def param_entry(params: Column | str, key: str, strict: bool = False) -> Column:
-    """The event_params entry whose key equals ``key``; NULL when absent.
+def _position(params: Column, key: str) -> Column:
+    """1-based position of the first entry with ``key`` in the list, 0 when absent.
 
-    With ``strict``, an event carrying the key twice fails the query, as a
-    scalar subquery over the list would.
+    ``params.key`` projects the keys of all entries into one array and
+    ``array_position`` scans it; both are compiled by whole-stage code
+    generation, unlike a lambda over the list.
     """
-    matches = F.filter(_col(params), lambda p: p["key"] == F.lit(key))
-    first = F.get(matches, 0)
-    if strict:
-        return F.when(F.size(matches) > 1,
-                      F.raise_error(F.lit(f"event parameter {key} repeats"))).otherwise(first)
-    return first
+    return F.array_position(params["key"], F.lit(key)).cast("int")
+
+
+def _slot(params: Column | str, key: str, slot: str, strict: bool) -> Column:
+    params = _col(params)
+    pos = _position(params, key)
+    value = F.when(pos > 0, F.element_at(params["value"][slot], pos))
+    if not strict:
+        return value
+    later = F.array_position(F.slice(params["key"], pos + 1, F.size(params)), F.lit(key))
+    repeated = (pos > 0) & (later > 0)
+    return F.when(repeated, F.raise_error(F.lit(f"event parameter {key} repeats"))) \
+        .otherwise(value)
 
 
 def param_int(params: Column | str, key: str, strict: bool = False) -> Column:
-    """Integer slot of the named parameter."""
-    return param_entry(params, key, strict)["value"]["int_value"]
+    """Integer slot of the first parameter entry named ``key``; NULL when absent.
+
+    With ``strict``, an event carrying the key twice fails the query, as a
+    scalar lookup over the list would.
+    """
+    return _slot(params, key, "int_value", strict)
 
 
 def param_string(params: Column | str, key: str, strict: bool = False) -> Column:
-    """String slot of the named parameter."""
-    return param_entry(params, key, strict)["value"]["string_value"]
+    """String slot of the first parameter entry named ``key``; NULL when absent."""
+    return _slot(params, key, "string_value", strict)
 
 
 def session_id(params: Column | str = "event_params") -> Column:
