@@ -36,6 +36,10 @@ def adset_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
     return ad_reports.adset_daily_kpis(read_ad_tables(spark, root))
 
 
+def campaign_name_normalized_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return ad_reports.campaign_name_normalized_kpis(read_ad_tables(spark, root))
+
+
 def daily_campaign_kpis(spark: SparkSession, root: str) -> DataFrame:
     return ad_reports.daily_campaign_kpis(read_ad_tables(spark, root))
 
@@ -251,6 +255,11 @@ def campaign_monthly_spend_vs_site(spark: SparkSession, root: str) -> DataFrame:
                                                       read_web_events(spark, root))
 
 
+def landing_page_conversion_by_campaign(spark: SparkSession, root: str) -> DataFrame:
+    return attribution.landing_page_conversion_by_campaign(read_ad_tables(spark, root),
+                                                           read_web_events(spark, root))
+
+
 # --- model --------------------------------------------------------------------------------
 
 def session_purchase_propensity(spark: SparkSession, root: str,

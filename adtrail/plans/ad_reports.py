@@ -19,6 +19,7 @@ from adtrail.functions.metrics import (divide_float, divide_integer, kpi_cpc, kp
 from adtrail.operators.ordering import asc_keys
 from adtrail.operators.windows import with_previous
 from adtrail.plans.ad_facts import NAME_KEYS, named_facts, stacked_facts
+from adtrail.plans.ad_quality import normal_name
 from adtrail.plans.duckdb_sql import kpis_sql, round_ratio_sql, stacked_facts_sql, totals_sql
 from adtrail.sources.tables import AdTables
 
@@ -73,6 +74,25 @@ def adset_daily_kpis(ads: AdTables) -> DataFrame:
     return kpi_rollup(named_facts(ads, zero_fill=True), keys)
 
 
+def campaign_name_normalized_kpis(ads: AdTables) -> DataFrame:
+    """Daily totals and rounded KPIs per platform and folded campaign name.
+
+    Campaign names that differ only by case or white space (the variants
+    listed by ``campaign_name_variants``) are folded to one normal form, so
+    a campaign is no longer split across spellings. ``name_variants`` counts
+    the distinct spellings folded into the row; NULL names form one group.
+    The fold runs on the named facts before the single aggregation, and the
+    distinct-spelling count is planned by Spark as a partial aggregate on
+    (keys, spelling), so no group is gathered whole.
+    """
+    keys = ["ad_date", "media_source", "campaign_key"]
+    facts = named_facts(ads, zero_fill=True).withColumn(
+        "campaign_key", normal_name(F.col("campaign_name")))
+    sums = facts.groupBy(*keys).agg(
+        F.count_distinct("campaign_name").alias("name_variants"), *_totals())
+    return sums.select(*keys, "name_variants", *TOTALS, *rounded_kpis())
+
+
 # --- campaign tag reports -------------------------------------------------------------------
 
 def daily_campaign_kpis(ads: AdTables, sort: bool = True) -> DataFrame:
@@ -231,6 +251,22 @@ FROM (
 ) s
 """
 
+CAMPAIGN_NAME_NORMALIZED_KPIS_SQL = f"""
+SELECT *, {kpis_sql()}
+FROM (
+  SELECT ad_date, media_source,
+         lower(regexp_replace(regexp_replace(campaign_name, '^\\s+|\\s+$', '', 'g'),
+                              '\\s+', ' ', 'g')) AS campaign_key,
+         CAST(COUNT(DISTINCT campaign_name) AS BIGINT) AS name_variants,
+         CAST(SUM(COALESCE(spend, 0)) AS BIGINT) AS total_spend,
+         CAST(SUM(COALESCE(impressions, 0)) AS BIGINT) AS total_impressions,
+         CAST(SUM(COALESCE(clicks, 0)) AS BIGINT) AS total_clicks,
+         CAST(SUM(COALESCE(value, 0)) AS BIGINT) AS total_value
+  FROM ({_NAMED_FACTS_SQL}) t
+  GROUP BY 1, 2, 3
+) s
+"""
+
 
 def _kpi_rollup_sql(key_exprs: list[tuple[str, str]], order: str = "") -> str:
     keys = ", ".join(f"{e} AS {n}" for e, n in key_exprs)

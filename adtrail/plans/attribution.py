@@ -14,7 +14,8 @@ from adtrail.functions.events import month_start, param_int, session_key, utc_da
 from adtrail.operators.aggregates import session_step_counts
 from adtrail.plans.ad_facts import stacked_facts
 from adtrail.plans.duckdb_sql import param_sql, stacked_facts_sql
-from adtrail.plans.event_reports import SID
+from adtrail.plans.event_reports import (SID, LANDING_COUNTS_SQL, landing_counts,
+                                         landing_page_sessions)
 from adtrail.sources.tables import AdTables
 
 
@@ -66,6 +67,25 @@ def campaign_monthly_spend_vs_site(ads: AdTables, events: DataFrame) -> DataFram
                           _ratio("total_spend", "purchasing_sessions"))
 
 
+def landing_page_conversion_by_campaign(ads: AdTables, events: DataFrame) -> DataFrame:
+    """Landing-page purchase rate per paid campaign tag, over every shard.
+
+    A session's campaign is the ``traffic_source.name`` of its start event;
+    only tags that also appear as a campaign tag in the ad facts (paid
+    traffic) are kept. The tag set is distinct and small, so the restriction
+    is a left-semi join that Spark may broadcast once its measured size
+    allows it (AQE), applied to the distinct landing pairs before the
+    purchase join so unpaid sessions never reach that shuffle.
+    """
+    paid = (stacked_facts(ads).where(F.col("utm_campaign").isNotNull())
+            .select(F.col("utm_campaign").alias("campaign")).distinct())
+    pairs = landing_page_sessions(
+        events, None, None, {"campaign": F.col("traffic_source.name")},
+        restrict=lambda p: p.join(paid, "campaign", "left_semi"))
+    return landing_counts(pairs, ["campaign", "page_path"]).select(
+        "campaign", "page_path", "sessions_count", "purchase_count", "cr_to_purchase")
+
+
 _SITE_SQL = f"""
 SELECT {{period}} AS {{name}}, traffic_source.name AS tag,
        COUNT(DISTINCT skey) FILTER (WHERE event_name = 'session_start') AS sessions,
@@ -105,3 +125,12 @@ SELECT *, CASE WHEN purchasing_sessions > 0 THEN CAST(total_spend AS DOUBLE) / p
           AS spend_per_purchasing_session
 FROM j
 """
+
+LANDING_PAGE_CONVERSION_BY_CAMPAIGN_SQL = f"""
+SELECT campaign, page_path, sessions_count, purchase_count, cr_to_purchase FROM (
+WITH paid AS (SELECT DISTINCT utm_campaign AS campaign FROM ({stacked_facts_sql()}) f
+              WHERE utm_campaign IS NOT NULL),
+{LANDING_COUNTS_SQL.format(extra=", traffic_source.name AS campaign", names=", campaign",
+                           where="campaign IN (SELECT campaign FROM paid)", shards="TRUE")}
+) r
+"""

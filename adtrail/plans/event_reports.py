@@ -12,6 +12,8 @@ computed in one aggregation per session and joined to nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -180,18 +182,21 @@ def landing_sessions(events: DataFrame, start: str = "20200101", end: str = "202
         .withColumn("page_path", page_path("page_location"))
 
 
-def _purchase_keys(events: DataFrame, start: str, end: str) -> DataFrame:
+def _purchase_keys(events: DataFrame, start: str | None, end: str | None) -> DataFrame:
     rows = shard_range(events, start, end).where(F.col("event_name") == "purchase")
     return (rows.select(session_key_column().alias("session_key")).where(F.col("session_key").isNotNull())
             .distinct().withColumn("purchased_key", F.col("session_key")))
 
 
-def landing_page_sessions(events: DataFrame, start: str, end: str,
-                          keys: dict[str, Column] | None = None) -> DataFrame:
+def landing_page_sessions(events: DataFrame, start: str | None, end: str | None,
+                          keys: dict[str, Column] | None = None,
+                          restrict: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Distinct (session, landing path[, channel]) pairs with the session's purchase key.
 
     Both sides are de-duplicated before the join, so the join matches each
     landing pair with at most one purchase row and never fans out.
+    ``restrict`` (for example a semi-join) is applied to the distinct pairs
+    before the purchase join, so rows it drops are never shuffled for it.
     """
     keys = keys or {}
     starts = shard_range(events, start, end).where(F.col("event_name") == "session_start")
@@ -199,10 +204,12 @@ def landing_page_sessions(events: DataFrame, start: str, end: str,
         session_key_column().alias("session_key"),
         page_path(param_string("event_params", "page_location")).alias("page_path"),
         *[c.alias(n) for n, c in keys.items()]).distinct()
+    if restrict is not None:
+        pairs = restrict(pairs)
     return pairs.join(_purchase_keys(events, start, end), "session_key", "left")
 
 
-def _landing_counts(pairs: DataFrame, keys: list[str]) -> DataFrame:
+def landing_counts(pairs: DataFrame, keys: list[str]) -> DataFrame:
     counts = pairs.groupBy(*keys).agg(
         F.count("session_key").alias("sessions_count"),
         F.count("purchased_key").alias("purchase_count"))
@@ -213,7 +220,7 @@ def _landing_counts(pairs: DataFrame, keys: list[str]) -> DataFrame:
 def landing_page_conversion(events: DataFrame, start: str = "20200101", end: str = "20201231",
                             top: int | None = 10) -> DataFrame:
     """Purchase rate by landing page path in a shard range; the ``top`` paths by sessions."""
-    counts = _landing_counts(landing_page_sessions(events, start, end), ["page_path"])
+    counts = landing_counts(landing_page_sessions(events, start, end), ["page_path"])
     order = [F.col("sessions_count").desc(), F.col("page_path").asc_nulls_last()]
     return top_k(counts.select("page_path", "sessions_count", "purchase_count", "cr_to_purchase"),
                  order, top)
@@ -223,7 +230,7 @@ def landing_page_conversion_by_channel(events: DataFrame, start: str = "20200101
                                        end: str = "20201231") -> DataFrame:
     keys = {"source": F.col("traffic_source.source"), "medium": F.col("traffic_source.medium")}
     pairs = landing_page_sessions(events, start, end, keys)
-    return _landing_counts(pairs, ["page_path", "source", "medium"]).select(
+    return landing_counts(pairs, ["page_path", "source", "medium"]).select(
         "page_path", "source", "medium", "sessions_count", "purchase_count", "cr_to_purchase")
 
 
@@ -586,20 +593,27 @@ FROM e WHERE table_suffix BETWEEN '20200101' AND '20201231' AND event_name = 'se
 """
 
 
-def _landing_sql(extra: list[tuple[str, str]]) -> str:
-    sel = "".join(f", {expr} AS {name}" for expr, name in extra)
-    names = "".join(f", {name}" for _, name in extra)
-    return f"""
-WITH {_E},
-s AS (SELECT skey, {_PATH_SQL} AS page_path{sel} FROM e
-      WHERE table_suffix BETWEEN '20200101' AND '20201231' AND event_name = 'session_start'),
-p AS (SELECT skey FROM e WHERE table_suffix BETWEEN '20200101' AND '20201231' AND event_name = 'purchase')
-SELECT page_path{names}, CAST(COUNT(DISTINCT s.skey) AS BIGINT) AS sessions_count,
+# Landing counts as a CTE chain; {extra} adds key columns of the start event,
+# {names} lists them, {where} filters the landing rows, {shards} the suffixes.
+LANDING_COUNTS_SQL = f"""{_E},
+s0 AS (SELECT skey, {_PATH_SQL} AS page_path{{extra}} FROM e
+       WHERE {{shards}} AND event_name = 'session_start'),
+s AS (SELECT * FROM s0 WHERE {{where}}),
+p AS (SELECT skey FROM e WHERE {{shards}} AND event_name = 'purchase')
+SELECT page_path{{names}}, CAST(COUNT(DISTINCT s.skey) AS BIGINT) AS sessions_count,
        CAST(COUNT(DISTINCT p.skey) AS BIGINT) AS purchase_count,
        CASE WHEN COUNT(DISTINCT s.skey) > 0
             THEN CAST(COUNT(DISTINCT p.skey) AS DOUBLE) / COUNT(DISTINCT s.skey) END AS cr_to_purchase
 FROM s LEFT JOIN p ON s.skey = p.skey
-GROUP BY page_path{names}"""
+GROUP BY page_path{{names}}"""
+
+
+def _landing_sql(extra: list[tuple[str, str]]) -> str:
+    sel = "".join(f", {expr} AS {name}" for expr, name in extra)
+    names = "".join(f", {name}" for _, name in extra)
+    return "WITH " + LANDING_COUNTS_SQL.format(
+        extra=sel, names=names, where="TRUE",
+        shards="table_suffix BETWEEN '20200101' AND '20201231'")
 
 
 LANDING_PAGE_CONVERSION_SQL = _landing_sql([]) + """

@@ -60,8 +60,18 @@ def shard_prefix(events: DataFrame, prefix: str) -> DataFrame:
     return events.where(F.col("table_suffix").startswith(prefix))
 
 
-def shard_range(events: DataFrame, start: str, end: str) -> DataFrame:
-    """Shards whose suffix lies between ``start`` and ``end`` inclusive (string order)."""
+def shard_range(events: DataFrame, start: str | None, end: str | None) -> DataFrame:
+    """Shards whose suffix lies between ``start`` and ``end`` inclusive (string order).
+
+    A bound given as None leaves that side open; with neither bound every
+    shard is read.
+    """
+    if start is None and end is None:
+        return events
+    if start is None:
+        return events.where(F.col("table_suffix") <= F.lit(end))
+    if end is None:
+        return events.where(F.col("table_suffix") >= F.lit(start))
     return events.where(shard_range_predicate(start, end))
 
 

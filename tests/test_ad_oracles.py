@@ -11,6 +11,7 @@ CASES = [
     (jobs.ad_performance_daily, ad_reports.AD_PERFORMANCE_DAILY_SQL, False),
     (jobs.ad_performance_monthly, ad_reports.AD_PERFORMANCE_MONTHLY_SQL, False),
     (jobs.adset_daily_kpis, ad_reports.ADSET_DAILY_KPIS_SQL, False),
+    (jobs.campaign_name_normalized_kpis, ad_reports.CAMPAIGN_NAME_NORMALIZED_KPIS_SQL, False),
     (jobs.daily_campaign_kpis, ad_reports.DAILY_CAMPAIGN_KPIS_SQL, True),
     (jobs.campaign_kpis_by_platform_month, ad_reports.CAMPAIGN_KPIS_BY_PLATFORM_MONTH_SQL, False),
     (jobs.weekly_campaign_kpis, ad_reports.WEEKLY_CAMPAIGN_KPIS_SQL, False),

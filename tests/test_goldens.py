@@ -231,3 +231,28 @@ def test_repeated_events_leave_funnel_reports_unchanged(spark, sf001):
     for report in (event_reports.channel_conversion_daily, event_reports.landing_page_conversion):
         assert sorted(map(tuple, report(ev).collect()), key=repr) == \
             sorted(map(tuple, report(doubled).collect()), key=repr)
+
+
+def test_campaign_names_fold_case_and_spacing(spark):
+    day = D(2021, 2, 1)
+    search = spark.createDataFrame([
+        (day, " Spring  Sale", "A", None, 10, 100, None, 1, None, 5),
+        (day, "spring sale", "B", None, 20, 200, None, 3, None, None),
+        (day, None, "C", None, 7, 70, None, 0, None, 0),
+    ], schemas.SEARCH_ADS_DAILY)
+    social = spark.createDataFrame([
+        (day, 1, 10, None, 30, 300, None, 2, None, 40),
+    ], schemas.SOCIAL_ADS_DAILY)
+    ads = AdTables(social=social,
+                   adsets=spark.createDataFrame([(10, "X")], schemas.SOCIAL_ADSETS),
+                   campaigns=spark.createDataFrame([(1, "SPRING sale ")], schemas.SOCIAL_CAMPAIGNS),
+                   search=search)
+    got = {(r.media_source, r.campaign_key): r for r in
+           ad_reports.campaign_name_normalized_kpis(ads).collect()}
+    assert set(got) == {("Google Ads", "spring sale"), ("Google Ads", None),
+                        ("Facebook Ads", "spring sale")}
+    folded = got[("Google Ads", "spring sale")]
+    assert (folded.name_variants, folded.total_spend, folded.total_impressions,
+            folded.total_clicks, folded.total_value) == (2, 30, 300, 4, 5)
+    assert got[("Google Ads", None)].name_variants == 0
+    assert got[("Facebook Ads", "spring sale")].total_value == 40

@@ -22,7 +22,9 @@ DATASETS = ["sf0.01", "odd"]
     (jobs.campaign_cost_per_session, attribution.CAMPAIGN_COST_PER_SESSION_SQL),
     (jobs.campaign_monthly_spend_vs_site, attribution.CAMPAIGN_MONTHLY_SPEND_VS_SITE_SQL),
     (jobs.sql_url_decode_function, loads.SQL_URL_DECODE_FUNCTION_SQL),
-], ids=["cost_per_session", "monthly_spend_vs_site", "sql_function"])
+    (jobs.landing_page_conversion_by_campaign,
+     attribution.LANDING_PAGE_CONVERSION_BY_CAMPAIGN_SQL),
+], ids=["cost_per_session", "monthly_spend_vs_site", "sql_function", "landing_by_campaign"])
 def test_matches_duckdb(spark, job, sql, dataset):
     root = data_dir(dataset)
     assert_same(job(spark, root), duck(root), sql)
