@@ -26,15 +26,20 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 
 
 def join_dimensions(fact: DataFrame, adsets: DataFrame, campaigns: DataFrame,
-                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                    small: tuple[bool, bool] | None = None) -> DataFrame:
     """Inner star join of social facts to their ad-set and campaign names.
 
     NULL or unknown ids drop the fact; an id present k times in a dimension
-    multiplies its facts k times.
+    multiplies its facts k times. ``small`` passes the (ad sets, campaigns)
+    size checks when the caller has already made them.
     """
-    adsets = broadcast_if_small(adsets.select("adset_id", "adset_name"), max_broadcast_rows)
-    campaigns = broadcast_if_small(campaigns.select("campaign_id", "campaign_name"),
-                                   max_broadcast_rows)
+    if small is None:
+        small = (is_small(adsets, max_broadcast_rows), is_small(campaigns, max_broadcast_rows))
+    adsets = adsets.select("adset_id", "adset_name")
+    campaigns = campaigns.select("campaign_id", "campaign_name")
+    adsets = F.broadcast(adsets) if small[0] else adsets
+    campaigns = F.broadcast(campaigns) if small[1] else campaigns
     return fact.join(adsets, "adset_id", "inner").join(campaigns, "campaign_id", "inner")
 
 

@@ -83,12 +83,12 @@ def named_facts(ads: AdTables, zero_fill: bool = False,
         return F.coalesce(F.col(c), F.lit(0)).alias(c) if zero_fill else F.col(c)
 
     social = ads.social.select("ad_date", "campaign_id", "adset_id", *[m(c) for c in cols])
-    small = (is_small(ads.adsets, max_broadcast_rows)
-             and is_small(ads.campaigns, max_broadcast_rows))
-    if not small:
+    small = (is_small(ads.adsets, max_broadcast_rows),
+             is_small(ads.campaigns, max_broadcast_rows))
+    if not all(small):
         social = (social.groupBy("ad_date", "campaign_id", "adset_id")
                   .agg(*[F.sum(c).alias(c) for c in cols]))
-    joined = join_dimensions(social, ads.adsets, ads.campaigns, max_broadcast_rows)
+    joined = join_dimensions(social, ads.adsets, ads.campaigns, max_broadcast_rows, small)
     social_named = joined.select(
         "ad_date", F.lit(SOCIAL).alias("media_source"), *NAME_KEYS, *cols)
     search_named = ads.search.select(

@@ -41,3 +41,22 @@ def test_matches_duckdb(spark, job, sql, ordered, dataset):
     from .conftest import data_dir
     root = data_dir(dataset)
     assert_same(job(spark, root), duck(root), sql, ordered=ordered)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_named_facts_agree_with_and_without_broadcast(spark, dataset):
+    from pyspark.sql import functions as F
+
+    from adtrail.sources.tables import read_ad_tables
+
+    from .conftest import data_dir
+    ads = read_ad_tables(spark, data_dir(dataset))
+    keys = ["ad_date", "media_source", *ad_facts.NAME_KEYS]
+
+    def totals(max_rows):
+        facts = ad_facts.named_facts(ads, max_broadcast_rows=max_rows)
+        sums = facts.groupBy(*keys).agg(*[F.sum(c) for c in ("spend", "impressions", "clicks",
+                                                             "value")])
+        return sorted((tuple(r) for r in sums.collect()), key=repr)
+
+    assert totals(0) == totals(10 ** 6)
