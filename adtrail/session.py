@@ -49,14 +49,17 @@ def shared_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the cluster's shared checkpoint directory.
 
     The checkpoint directory comes from ``spark.checkpoint.dir`` (or the
-    SparkContext's checkpoint dir). Only when neither is set, as on a
-    developer laptop, a fresh local temporary folder is created and
-    registered as the checkpoint directory.
+    SparkContext's checkpoint dir). Only when neither is set on a local
+    master (a developer laptop or a test) is a fresh local temporary folder
+    created and registered; a cluster session without the setting is an
+    error, since executors cannot share a machine-local folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="adtrail-ckpt-")
         spark.sparkContext.setCheckpointDir(root)
     root = str(root)
