@@ -255,6 +255,11 @@ def campaign_monthly_spend_vs_site(spark: SparkSession, root: str) -> DataFrame:
                                                       read_web_events(spark, root))
 
 
+def campaign_funnel_cost(spark: SparkSession, root: str) -> DataFrame:
+    return attribution.campaign_funnel_cost(read_ad_tables(spark, root),
+                                            read_web_events(spark, root))
+
+
 def landing_page_conversion_by_campaign(spark: SparkSession, root: str) -> DataFrame:
     return attribution.landing_page_conversion_by_campaign(read_ad_tables(spark, root),
                                                            read_web_events(spark, root))

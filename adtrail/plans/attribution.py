@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtrail.functions.events import month_start, param_int, session_key, utc_date
+from adtrail.functions.events import FUNNEL_STEPS, month_start, param_int, session_key, utc_date
 from adtrail.operators.aggregates import session_step_counts
 from adtrail.plans.ad_facts import stacked_facts
 from adtrail.plans.duckdb_sql import param_sql, stacked_facts_sql
@@ -86,6 +86,35 @@ def landing_page_conversion_by_campaign(ads: AdTables, events: DataFrame) -> Dat
         "campaign", "page_path", "sessions_count", "purchase_count", "cr_to_purchase")
 
 
+def campaign_funnel_cost(ads: AdTables, events: DataFrame) -> DataFrame:
+    """Spend per campaign tag beside the sessions reaching each funnel step.
+
+    One row per (tag, step) for every tag on either side: the tag's total
+    spend, the distinct sessions acquired under it (``traffic_source.name``)
+    with at least one event of the step, and the spend per such session.
+    Steps count independently, as in the other funnel reports. Both sides
+    are aggregated to one row per tag before the full outer join, and the
+    session counts are two partial hash aggregations, so a hot tag or
+    session is combined map-side.
+    """
+    spend = (stacked_facts(ads).where(F.col("utm_campaign").isNotNull())
+             .groupBy(F.col("utm_campaign").alias("tag"))
+             .agg(F.sum("spend").alias("total_spend")))
+    rows = events.where(F.col("event_name").isin(*FUNNEL_STEPS)).select(
+        F.col("traffic_source.name").alias("tag"), "event_name",
+        session_key("user_pseudo_id", param_int("event_params", SID)).alias("session_key")) \
+        .where(F.col("tag").isNotNull())
+    steps = {s: F.col("event_name") == s for s in FUNNEL_STEPS}
+    site = session_step_counts(rows, ["tag"], "session_key", steps, total="__any").drop("__any")
+    wide = spend.join(site, "tag", "full_outer").select(
+        "tag", F.coalesce(F.col("total_spend"), F.lit(0)).alias("total_spend"),
+        *[F.coalesce(F.col(s), F.lit(0)).alias(s) for s in FUNNEL_STEPS])
+    long = wide.unpivot(["tag", "total_spend"], list(FUNNEL_STEPS), "step", "sessions")
+    order = F.array_position(F.array(*[F.lit(s) for s in FUNNEL_STEPS]), F.col("step"))
+    return long.select("tag", order.cast("int").alias("step_order"), "step", "sessions",
+                       "total_spend", _ratio("total_spend", "sessions").alias("cost_per_session"))
+
+
 _SITE_SQL = f"""
 SELECT {{period}} AS {{name}}, traffic_source.name AS tag,
        COUNT(DISTINCT skey) FILTER (WHERE event_name = 'session_start') AS sessions,
@@ -134,3 +163,28 @@ WITH paid AS (SELECT DISTINCT utm_campaign AS campaign FROM ({stacked_facts_sql(
                            where="campaign IN (SELECT campaign FROM paid)", shards="TRUE")}
 ) r
 """
+
+_STEP_COUNTS_SQL = ",\n       ".join(
+    f"COUNT(DISTINCT skey) FILTER (WHERE event_name = '{s}') AS {s}" for s in FUNNEL_STEPS)
+_STEP_ROWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT tag, {i} AS step_order, '{s}' AS step, {s} AS sessions, total_spend FROM j"
+    for i, s in enumerate(FUNNEL_STEPS, 1))
+_STEP_LIST_SQL = ", ".join(f"'{s}'" for s in FUNNEL_STEPS)
+
+CAMPAIGN_FUNNEL_COST_SQL = f"""
+WITH a AS (SELECT utm_campaign AS tag, SUM(spend) AS total_spend
+           FROM ({stacked_facts_sql()}) f WHERE utm_campaign IS NOT NULL GROUP BY 1),
+s AS (SELECT traffic_source.name AS tag,
+       {_STEP_COUNTS_SQL}
+      FROM (SELECT *, user_pseudo_id || CAST({param_sql('ga_session_id', 'int_value')} AS VARCHAR) AS skey
+            FROM web_events) e
+      WHERE traffic_source.name IS NOT NULL AND event_name IN ({_STEP_LIST_SQL})
+      GROUP BY 1),
+j AS (SELECT COALESCE(a.tag, s.tag) AS tag, CAST(COALESCE(a.total_spend, 0) AS BIGINT) AS total_spend,
+             {", ".join(f"CAST(COALESCE(s.{x}, 0) AS BIGINT) AS {x}" for x in FUNNEL_STEPS)}
+      FROM a FULL OUTER JOIN s ON a.tag = s.tag),
+r AS ({_STEP_ROWS_SQL})
+SELECT tag, step_order, step, sessions, total_spend,
+       CASE WHEN sessions > 0 THEN CAST(total_spend AS DOUBLE) / sessions END AS cost_per_session
+FROM r
+"""

@@ -256,3 +256,20 @@ def test_campaign_names_fold_case_and_spacing(spark):
             folded.total_clicks, folded.total_value) == (2, 30, 300, 4, 5)
     assert got[("Google Ads", None)].name_variants == 0
     assert got[("Facebook Ads", "spring sale")].total_value == 40
+
+
+def test_campaign_funnel_cost_counts_each_step_independently(ads, events):
+    from adtrail.plans import attribution
+    rows = attribution.campaign_funnel_cost(ads, events).orderBy("step_order").collect()
+    # Spend under "sale": social 100 + 50 + 201 (the 'NaN' tag row has none), search 50.
+    assert {r.tag for r in rows} == {"sale"}
+    assert all(r.total_spend == 401 for r in rows)
+    got = {r.step: (r.sessions, r.cost_per_session) for r in rows}
+    assert [r.step for r in rows] == ["session_start", "view_item", "add_to_cart",
+                                      "begin_checkout", "add_shipping_info", "add_payment_info",
+                                      "purchase"]
+    # Device d's purchase has no session id, so no session key: it is not counted.
+    assert got["session_start"] == (3, pytest.approx(401 / 3))
+    assert got["add_to_cart"] == (1, 401.0)
+    assert got["purchase"] == (2, 200.5)
+    assert got["view_item"] == (0, None)

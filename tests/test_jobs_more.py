@@ -24,7 +24,9 @@ DATASETS = ["sf0.01", "odd"]
     (jobs.sql_url_decode_function, loads.SQL_URL_DECODE_FUNCTION_SQL),
     (jobs.landing_page_conversion_by_campaign,
      attribution.LANDING_PAGE_CONVERSION_BY_CAMPAIGN_SQL),
-], ids=["cost_per_session", "monthly_spend_vs_site", "sql_function", "landing_by_campaign"])
+    (jobs.campaign_funnel_cost, attribution.CAMPAIGN_FUNNEL_COST_SQL),
+], ids=["cost_per_session", "monthly_spend_vs_site", "sql_function", "landing_by_campaign",
+        "funnel_cost"])
 def test_matches_duckdb(spark, job, sql, dataset):
     root = data_dir(dataset)
     assert_same(job(spark, root), duck(root), sql)
