@@ -557,9 +557,12 @@ SELECT event_date, {names}, n AS {count_name},
 FROM g"""
 
 
-CHANNEL_CONVERSION_DAILY_SQL = _conversion_sql(
+# Every day and channel, uncapped; the daily report keeps the newest 1000 rows.
+CHANNEL_CONVERSION_ALL_DAYS_SQL = _conversion_sql(
     [("traffic_source.source", "source"), ("traffic_source.medium", "medium"),
-     ("traffic_source.name", "campaign")], "user_sessions_count") + """
+     ("traffic_source.name", "campaign")], "user_sessions_count")
+
+CHANNEL_CONVERSION_DAILY_SQL = CHANNEL_CONVERSION_ALL_DAYS_SQL + """
 ORDER BY event_date DESC, source ASC NULLS LAST, medium ASC NULLS LAST, campaign ASC NULLS LAST
 LIMIT 1000
 """

@@ -16,6 +16,7 @@ from adtrail.functions.events import FUNNEL_STEPS, utc_date
 from adtrail.plans import ad_reports, event_reports
 from adtrail.plans.event_reports import SID
 from adtrail.plans.ad_facts import stacked_facts
+from adtrail.plans.loads import read_loaded_events
 from adtrail.sources.schemas import SEARCH_ADS_DAILY, SOCIAL_ADS_DAILY, WEB_EVENTS
 from adtrail.sources.tables import AdTables
 from adtrail.streaming.upsert import read_upserted, upsert_partitions
@@ -66,8 +67,7 @@ def ingest_events(spark: SparkSession, landing: str, target: str, checkpoint: st
               .option("checkpointLocation", checkpoint).partitionBy("table_suffix")
               .option("path", target))
     _run(writer, trigger)
-    cols = [f.name for f in WEB_EVENTS.fields] + ["event_date"]
-    return spark.read.parquet(target).select(*cols)
+    return read_loaded_events(spark, target)
 
 
 def stream_funnel_extract(spark: SparkSession, landing: str, target: str, checkpoint: str,
@@ -81,7 +81,8 @@ def stream_funnel_extract(spark: SparkSession, landing: str, target: str, checkp
               .outputMode("append").option("checkpointLocation", checkpoint)
               .option("path", target))
     _run(writer, trigger)
-    return spark.read.parquet(target)
+    schema = event_reports.funnel_extract_columns(spark.createDataFrame([], WEB_EVENTS)).schema
+    return spark.read.schema(schema).parquet(target)
 
 
 # --- upsert jobs (stateful aggregation + idempotent partition rewrite) -------------------------
@@ -91,12 +92,18 @@ CHANNEL_COLUMNS = ("event_date", "source", "medium", "campaign", "user_sessions_
                    "visit_to_cart", "visit_to_checkout", "visit_to_purchase")
 
 
-def channel_conversion_counts_stream(stream: DataFrame) -> DataFrame:
+def channel_conversion_counts_stream(stream: DataFrame, lateness: str = "4 days") -> DataFrame:
     """Running distinct-session counts per UTC day and channel.
 
     Each qualifying event yields a marker 'any' plus its step marker; the
     stream keeps one row per (day, channel, session, marker) and counts the
     kept rows per group, which is the distinct-session count of each step.
+    Both the de-duplication and the counts are keyed by the day's start,
+    which carries a watermark of ``lateness`` behind the newest day seen, so
+    the state of a day is dropped once no more rows can arrive for it
+    instead of growing with every session ever seen. Rows for a day older
+    than the watermark are ignored; ``lateness`` must cover how long after
+    its day an event can still land.
     """
     markers = F.array(F.lit("any"), F.col("event_name"))
     rows = stream.where(F.col("event_name").isin("session_start", "add_to_cart",
@@ -107,13 +114,15 @@ def channel_conversion_counts_stream(stream: DataFrame) -> DataFrame:
         F.col("traffic_source.name").alias("campaign"),
         event_reports.session_key_column().alias("session_key"),
         F.explode(F.array_distinct(markers)).alias("marker"))
-    distinct = rows.dropDuplicates([*CHANNEL_KEYS, "session_key", "marker"])
+    day_start = F.timestamp_seconds(F.unix_date("event_date").cast("bigint") * F.lit(86_400))
+    rows = rows.withColumn("day_start", day_start).withWatermark("day_start", lateness)
+    distinct = rows.dropDuplicates([*CHANNEL_KEYS, "day_start", "session_key", "marker"])
     has_key = F.col("session_key").isNotNull()
 
     def sessions_with(marker):
         return F.count(F.when(has_key & (F.col("marker") == marker), F.lit(1)))
 
-    return distinct.groupBy(*CHANNEL_KEYS).agg(
+    return distinct.groupBy(*CHANNEL_KEYS, "day_start").agg(
         sessions_with("any").alias("user_sessions_count"),
         sessions_with("add_to_cart").alias("cart"),
         sessions_with("begin_checkout").alias("checkout"),
@@ -121,11 +130,14 @@ def channel_conversion_counts_stream(stream: DataFrame) -> DataFrame:
 
 
 def stream_channel_conversion(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                              trigger: dict | None = None,
+                              lateness: str = "4 days", trigger: dict | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the daily channel conversion table current as event files land."""
+    """Keep the daily channel conversion table current as event files land.
+
+    State is bounded by ``lateness`` (see ``channel_conversion_counts_stream``).
+    """
     counts = channel_conversion_counts_stream(
-        read_event_stream(spark, landing, max_files_per_trigger))
+        read_event_stream(spark, landing, max_files_per_trigger), lateness)
     n = F.col("user_sessions_count")
 
     def rate(c):
