@@ -205,6 +205,10 @@ def daily_active_devices(spark: SparkSession, root: str) -> DataFrame:
     return event_reports.daily_active_devices(read_web_events(spark, root))
 
 
+def new_devices_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    return event_reports.new_devices_by_channel(read_web_events(spark, root))
+
+
 def hourly_event_counts(spark: SparkSession, root: str) -> DataFrame:
     return event_reports.hourly_event_counts(read_web_events(spark, root))
 

@@ -419,6 +419,30 @@ def daily_active_devices(events: DataFrame) -> DataFrame:
         F.coalesce(F.col("devices_7d"), F.lit(0)).alias("devices_7d"))
 
 
+def new_devices_by_channel(events: DataFrame) -> DataFrame:
+    """New devices per UTC day of their first visit and channel, and how many ever purchase.
+
+    A device is new on the day of a ``first_visit`` event, under that
+    event's source and medium; a device with first visits on several days
+    or channels counts in each. ``purchasing_devices`` counts those with a
+    purchase event anywhere in the data. Both sides are de-duplicated to one
+    row per device (and day and channel) before the join, so it never fans
+    out, and the join is a shuffle on the device id like any other.
+    """
+    device = F.col("user_pseudo_id")
+    firsts = events.where((F.col("event_name") == "first_visit") & device.isNotNull()).select(
+        utc_date("event_timestamp").alias("first_visit_date"),
+        F.col("traffic_source.source").alias("source"),
+        F.col("traffic_source.medium").alias("medium"), device).distinct()
+    buyers = events.where((F.col("event_name") == "purchase") & device.isNotNull()) \
+        .select(device).distinct().withColumn("buyer", device)
+    counts = firsts.join(buyers, "user_pseudo_id", "left").groupBy(
+        "first_visit_date", "source", "medium").agg(
+        F.count(F.lit(1)).alias("new_devices"), F.count("buyer").alias("purchasing_devices"))
+    return counts.withColumn(
+        "purchase_rate", conversion_rate(F.col("purchasing_devices"), F.col("new_devices")))
+
+
 def hourly_event_counts(events: DataFrame) -> DataFrame:
     return events.groupBy(utc_hour("event_timestamp").alias("event_hour"), "event_name").agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("user_pseudo_id").alias("devices"))
@@ -776,3 +800,16 @@ SELECT k.key, k.entries, r.events_with_key, k.string_slot, k.int_slot, k.both_nu
        (SELECT CAST(COUNT(*) AS BIGINT) FROM web_events WHERE len(event_params) = 0) AS empty_param_events
 FROM k JOIN r ON k.key IS NOT DISTINCT FROM r.key
 """
+
+NEW_DEVICES_BY_CHANNEL_SQL = """
+WITH f AS (SELECT DISTINCT CAST(make_timestamp(event_timestamp) AS DATE) AS first_visit_date,
+                  traffic_source.source AS source, traffic_source.medium AS medium, user_pseudo_id
+           FROM web_events WHERE event_name = 'first_visit' AND user_pseudo_id IS NOT NULL),
+p AS (SELECT DISTINCT user_pseudo_id FROM web_events
+      WHERE event_name = 'purchase' AND user_pseudo_id IS NOT NULL)
+SELECT first_visit_date, source, medium, CAST(COUNT(*) AS BIGINT) AS new_devices,
+       CAST(COUNT(p.user_pseudo_id) AS BIGINT) AS purchasing_devices,
+       CAST(COUNT(p.user_pseudo_id) AS DOUBLE) / COUNT(*) AS purchase_rate
+FROM f LEFT JOIN p ON f.user_pseudo_id = p.user_pseudo_id
+GROUP BY 1, 2, 3
+"""

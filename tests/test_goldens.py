@@ -273,3 +273,29 @@ def test_campaign_funnel_cost_counts_each_step_independently(ads, events):
     assert got["add_to_cart"] == (1, 401.0)
     assert got["purchase"] == (2, 200.5)
     assert got["view_item"] == (0, None)
+
+
+def test_new_devices_by_channel(spark):
+    day1 = int(dt.datetime(2021, 3, 1, 9, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+    day2 = day1 + 86_400 * 1_000_000
+    web, mail = ("google", "organic", None), ("news", "email", None)
+
+    def ev(ts, name, device, channel):
+        return (ts, name, device, [], ("Country",), ("desktop",), channel, "20210301")
+
+    data = [
+        ev(day1, "first_visit", "a", web), ev(day1, "first_visit", "a", web),
+        ev(day2, "purchase", "a", web),
+        ev(day1, "first_visit", "b", web),
+        ev(day1, "first_visit", "c", mail), ev(day2, "first_visit", "c", web),
+        ev(day1, "purchase", "c", mail),
+        ev(day1, "first_visit", None, web), ev(day1, "purchase", None, web),
+    ]
+    got = {(r.first_visit_date, r.source): (r.new_devices, r.purchasing_devices, r.purchase_rate)
+           for r in event_reports.new_devices_by_channel(
+               spark.createDataFrame(data, schemas.WEB_EVENTS)).collect()}
+    # The repeated first visit of a counts once; c counts under both of its first
+    # visits; the row without a device is left out.
+    assert got == {(D(2021, 3, 1), "google"): (2, 1, 0.5),
+                   (D(2021, 3, 1), "news"): (1, 1, 1.0),
+                   (D(2021, 3, 2), "google"): (1, 1, 1.0)}
