@@ -7,7 +7,8 @@ that agree in a band are compared by the exact Jaccard similarity of their
 shingles, and those of ``SIMILARITY`` or more are linked. Of each component of
 linked lines the first in document and line order stays.
 
-Equal lines are one node from the start. Within a band's group the most
+Equal lines are one node from the start, known by a 64-bit hash: among ten
+billion different lines a few may share one. Within a band's group the most
 repeated lines are compared with the others first, and lines that are already
 in one component are not compared again, so large groups of near copies need
 few comparisons. Only DataFrame functions are used.
@@ -26,7 +27,7 @@ from adtrail.llm.components import connected_components, kept
 from adtrail.llm.expressions import bound, runs
 
 SHINGLE = 12
-BANDS = 6
+BANDS = 5
 ROWS = 2
 SIMILARITY = 0.8
 STEP = 0x1E3779B97F4A7C15
@@ -55,16 +56,19 @@ def lines_of(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
         F.trim("line") != "")
 
 
-def similar_lines(lines: DataFrame) -> DataFrame:
-    """Columns node, component for the lines (columns node, copies, first, bands) that resemble another."""
+def similar_lines(distinct: DataFrame, lines: DataFrame) -> DataFrame:
+    """Columns node, component for those distinct lines (columns node, copies, bands) that resemble another.
+
+    ``lines`` has the text of each node, more than once if it is repeated.
+    """
     spark = lines.sparkSession
-    grouped = lines.select("node", "copies", F.explode("bands").alias("band"))
+    grouped = distinct.select("node", "copies", F.explode("bands").alias("band"))
     shared = grouped.groupBy("band").agg(F.count("*").alias("size")).where("size > 1").select("band")
     order = Window.partitionBy("band").orderBy(F.desc("copies"), "node")
     members = kept(grouped.join(shared, "band").select("band", "node", F.row_number().over(order).alias("rank")))
-    sets = kept(lines.join(members.select("node").distinct(), "node", "left_semi").select("node", "shingles"))
-    links = spark.createDataFrame([], "a binary, b binary")
-    found = spark.createDataFrame([], "node binary, component binary")
+    sets = kept(lines.join(members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]).select("node", shingles(F.col("line")).alias("shingles")))
+    links = spark.createDataFrame([], "a long, b long")
+    found = spark.createDataFrame([], "node long, component long")
     done, step = 0, 8
     while members.where(F.col("rank") > done + 1).limit(1).count():
         marked = members.join(found, "node", "left").select("band", "node", "rank", F.coalesce("component", "node").alias("component"))
@@ -90,10 +94,10 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     ``text_hash`` is ``xxhash64`` of the text: with the id it finds the row again.
     """
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "at")
-    lines = lines_of(docs, doc_id, text).select(F.unhex(F.md5("line")).alias("node"), place.alias("place"), "line")
-    distinct = kept(lines.groupBy("node").agg(F.count("*").alias("copies"), F.min("place").alias("first"), F.min("line").alias("line")).select(
-        "node", "copies", "first", shingles(F.col("line")).alias("shingles")).withColumn("bands", bands(F.col("shingles"))))
-    found = similar_lines(distinct)
+    lines = lines_of(docs, doc_id, text).select(F.xxhash64("line").alias("node"), place.alias("place"), "line")
+    signed = lines.select("node", "place", bound(shingles(F.col("line")), bands).alias("bands"))
+    distinct = kept(signed.groupBy("node").agg(F.count("*").alias("copies"), F.min("place").alias("first"), F.min("bands").alias("bands")))
+    found = similar_lines(distinct.select("node", "copies", "bands"), lines.select("node", "line"))
     firsts = distinct.select("node", "copies", "first").join(found, "node", "left").where("copies > 1 or component is not null")
     stays = firsts.groupBy(F.coalesce("component", "node").alias("component")).agg(F.min("first").alias("stays"))
     judged = firsts.withColumn("component", F.coalesce("component", "node")).join(stays, "component").select("node", "stays")
