@@ -69,7 +69,7 @@ def similar_lines(distinct: DataFrame, lines: DataFrame) -> DataFrame:
     sets = kept(lines.join(members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]).select("node", shingles(F.col("line")).alias("shingles")))
     links = spark.createDataFrame([], "a long, b long")
     found = spark.createDataFrame([], "node long, component long")
-    done, step = 0, 8
+    done, step = 0, 1
     while members.where(F.col("rank") > done + 1).limit(1).count():
         marked = members.join(found, "node", "left").select("band", "node", "rank", F.coalesce("component", "node").alias("component"))
         hubs = marked.where(F.col("rank").between(done + 1, done + step)).select("band", F.col("node").alias("hub"), F.col("rank").alias("hub_rank"), F.col("component").alias("hub_component"))
