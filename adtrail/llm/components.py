@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from adtrail.session import shared_work_dir
 
+EDGES_PER_TASK = 100_000
+
 
 def kept(df: DataFrame) -> DataFrame:
     """The same rows, computed once and written to the shared checkpoint folder, so that lost executors cost nothing."""
@@ -36,9 +38,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = kept(turned(edges.dropna(subset=["a", "b"])))
     before = state(edges)
     while before[0]:
+        # a graph that has become small needs few tasks, and so few shuffle files
+        edges = edges.coalesce(1 + before[0] // EDGES_PER_TASK)
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
-        large = turned(both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")))
+        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(least, "a")
         edges = kept(turned(small.select(F.col("b").alias("a"), F.col("least").alias("b"))

@@ -80,7 +80,7 @@ def similar_lines(distinct: DataFrame, lines: DataFrame) -> DataFrame:
         near = both.where(common >= SIMILARITY * (F.size("x") + F.size("y") - common)).select("a", "b")
         links = kept(links.unionByName(near))
         found = kept(connected_components(links))
-        done, step = done + step, step * 8
+        done, step = done + step, step * 64
         # groups that are one component by now need no more comparisons
         marked = members.join(found, "node", "left").select("band", F.coalesce("component", "node").alias("component"))
         open_ = marked.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("band")
