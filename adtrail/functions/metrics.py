@@ -89,4 +89,6 @@ def pearson_corr(x, y) -> Column:
     cov = F.covar_samp(xs, ys)
     den = F.stddev_samp(xs) * F.stddev_samp(ys)
     r = F.try_divide(cov, den)
-    return F.when(F.isnan(r), F.lit(None).cast("double")).otherwise(r)
+    # merged partial results leave a constant with a deviation just above zero
+    varies = (F.min(xs) < F.max(xs)) & (F.min(ys) < F.max(ys))
+    return F.when(varies & ~F.isnan(r), r)

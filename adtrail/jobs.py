@@ -294,8 +294,9 @@ def sql_url_decode_function(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_export_bundle(spark: SparkSession, root: str, out: str | None = None,
-                         start: dt.date = dt.date(2020, 1, 1),
-                         end: dt.date = dt.date(2021, 12, 31)) -> DataFrame:
+                         start: dt.date = dt.date(1000, 1, 1),
+                         end: dt.date = dt.date(9999, 12, 31)) -> DataFrame:
+    """Write the seven reports over the days from ``start`` to ``end``: all days by default."""
     out = out or shared_work_dir(spark, "report-bundle")
     return loads.export_report_bundle(read_ad_tables(spark, root), read_web_events(spark, root),
                                       out, start, end)

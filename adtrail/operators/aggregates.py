@@ -16,12 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def group_sum(df: DataFrame, keys: Sequence[str], measures: Sequence[str],
-              prefix: str = "total_") -> DataFrame:
-    """Sums per group that skip NULLs (an all-NULL group sums to NULL)."""
-    return df.groupBy(*keys).agg(*[F.sum(m).alias(prefix + m) for m in measures])
-
-
 def session_step_counts(df: DataFrame, keys: Sequence[str], session: str,
                         steps: Mapping[str, Column], total: str = "sessions") -> DataFrame:
     """Distinct non-NULL sessions per group, overall and per step predicate.

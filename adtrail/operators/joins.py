@@ -1,48 +1,16 @@
-"""Joins with a size-checked broadcast.
-
-A side is broadcast only after a bounded count proves it holds at most
-``max_rows`` rows; otherwise the join is left to the planner (sort-merge
-join, with AQE splitting skewed partitions and converting to a broadcast at
-run time when the shuffled side turns out small).
-"""
+"""Joins of facts to their dimensions. Spark picks the algorithm from the sizes it measures."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    return F.broadcast(df) if is_small(df, max_rows) else df
-
-
-def join_dimensions(fact: DataFrame, adsets: DataFrame, campaigns: DataFrame,
-                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                    small: tuple[bool, bool] | None = None) -> DataFrame:
+def join_dimensions(fact: DataFrame, adsets: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Inner star join of social facts to their ad-set and campaign names.
 
     NULL or unknown ids drop the fact; an id present k times in a dimension
-    multiplies its facts k times. ``small`` passes the (ad sets, campaigns)
-    size checks when the caller has already made them.
+    multiplies its facts k times.
     """
-    if small is None:
-        small = (is_small(adsets, max_broadcast_rows), is_small(campaigns, max_broadcast_rows))
     adsets = adsets.select("adset_id", "adset_name")
     campaigns = campaigns.select("campaign_id", "campaign_name")
-    adsets = F.broadcast(adsets) if small[0] else adsets
-    campaigns = F.broadcast(campaigns) if small[1] else campaigns
     return fact.join(adsets, "adset_id", "inner").join(campaigns, "campaign_id", "inner")
-
-
-def left_join_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left equi-join; NULL keys never match."""
-    return left.join(right, list(keys), "left")

@@ -12,10 +12,6 @@ def asc_keys(cols: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in cols]
 
 
-def sort_nulls_last(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return df.orderBy(*asc_keys(keys))
-
-
 def top_k(df: DataFrame, order: Sequence[Column], k: int | None) -> DataFrame:
     """First ``k`` rows in ``order``; all rows when ``k`` is None.
 

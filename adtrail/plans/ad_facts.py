@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from adtrail.functions.events import month_start
 from adtrail.functions.urls import DAILY_TAG_STOPS, MONTHLY_TAG_STOPS, utm_campaign
 from adtrail.plans.duckdb_sql import stacked_facts_sql, tag_sql
-from adtrail.operators.joins import DEFAULT_BROADCAST_ROWS, is_small, join_dimensions
+from adtrail.operators.joins import join_dimensions
 from adtrail.sources.schemas import AD_MEASURES
 from adtrail.sources.tables import AdTables
 
@@ -65,8 +65,7 @@ def stacked_facts(ads: AdTables, zero_fill: bool = True) -> DataFrame:
                         utm_campaign("url_parameters", MONTHLY_TAG_STOPS)))
 
 
-def named_facts(ads: AdTables, zero_fill: bool = False,
-                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def named_facts(ads: AdTables, zero_fill: bool = False) -> DataFrame:
     """Rows of both platforms keyed by (ad_date, media_source, campaign_name, adset_name).
 
     Social facts take their names from the dimensions (inner join: NULL or
@@ -83,12 +82,7 @@ def named_facts(ads: AdTables, zero_fill: bool = False,
         return F.coalesce(F.col(c), F.lit(0)).alias(c) if zero_fill else F.col(c)
 
     social = ads.social.select("ad_date", "campaign_id", "adset_id", *[m(c) for c in cols])
-    small = (is_small(ads.adsets, max_broadcast_rows),
-             is_small(ads.campaigns, max_broadcast_rows))
-    if not all(small):
-        social = (social.groupBy("ad_date", "campaign_id", "adset_id")
-                  .agg(*[F.sum(c).alias(c) for c in cols]))
-    joined = join_dimensions(social, ads.adsets, ads.campaigns, max_broadcast_rows, small)
+    joined = join_dimensions(social, ads.adsets, ads.campaigns)
     social_named = joined.select(
         "ad_date", F.lit(SOCIAL).alias("media_source"), *NAME_KEYS, *cols)
     search_named = ads.search.select(
@@ -96,9 +90,9 @@ def named_facts(ads: AdTables, zero_fill: bool = False,
     return social_named.unionByName(search_named)
 
 
-def social_ads_named(ads: AdTables, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def social_ads_named(ads: AdTables) -> DataFrame:
     """Social facts with campaign and ad-set names from the dimensions, unchanged."""
-    joined = join_dimensions(ads.social, ads.adsets, ads.campaigns, max_broadcast_rows)
+    joined = join_dimensions(ads.social, ads.adsets, ads.campaigns)
     return joined.select("ad_date", "campaign_id", "campaign_name", "adset_id", "adset_name",
                          "url_parameters", *AD_MEASURES)
 

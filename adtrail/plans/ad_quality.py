@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtrail.functions.urls import url_decode, utm_campaign
-from adtrail.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from adtrail.plans.ad_facts import SEARCH, SOCIAL
 from adtrail.plans.duckdb_sql import decode_sql, tag_sql
 from adtrail.sources.schemas import AD_MEASURES
@@ -26,17 +25,16 @@ ISSUE_CODES = (
 SOFT_ISSUES = ("null_measure", "no_campaign_tag")
 
 
-def _known_ids(dim: DataFrame, key: str, flag: str, max_rows: int) -> DataFrame:
-    ids = dim.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
-    return broadcast_if_small(ids, max_rows)
+def _known_ids(dim: DataFrame, key: str, flag: str) -> DataFrame:
+    return dim.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
 
 
-def ad_fact_validation(ads: AdTables, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def ad_fact_validation(ads: AdTables) -> DataFrame:
     """Every fact row of both platforms with its sorted issue codes and a quarantine flag."""
     social = (ads.social
-              .join(_known_ids(ads.campaigns, "campaign_id", "__campaign_ok", max_broadcast_rows),
+              .join(_known_ids(ads.campaigns, "campaign_id", "__campaign_ok"),
                     "campaign_id", "left")
-              .join(_known_ids(ads.adsets, "adset_id", "__adset_ok", max_broadcast_rows),
+              .join(_known_ids(ads.adsets, "adset_id", "__adset_ok"),
                     "adset_id", "left")
               .select(F.lit(SOCIAL).alias("media_source"), "ad_date", "campaign_id", "adset_id",
                       F.lit(None).cast("string").alias("campaign_name"),
@@ -80,12 +78,10 @@ def ad_fact_validation(ads: AdTables, max_broadcast_rows: int = DEFAULT_BROADCAS
             .withColumn("quarantined", quarantined))
 
 
-def unmatched_ad_references(ads: AdTables,
-                            max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def unmatched_ad_references(ads: AdTables) -> DataFrame:
     """Social facts whose campaign or ad-set id is NULL or unknown, with their spend."""
     def unmatched(key, dim, problem):
-        known = broadcast_if_small(dim.select(key).where(F.col(key).isNotNull()).distinct(),
-                                   max_broadcast_rows)
+        known = dim.select(key).where(F.col(key).isNotNull()).distinct()
         # left_anti keeps NULL ids too: NULL never matches.
         return (ads.social.select("ad_date", key, "spend")
                 .join(known, key, "left_anti")

@@ -64,14 +64,6 @@ def totals_sql() -> str:
             "CAST(SUM(value) AS BIGINT) AS total_value")
 
 
-def session_key_sql(user: str = "user_pseudo_id") -> str:
-    return f"({user} || CAST({param_sql('ga_session_id', 'int_value')} AS VARCHAR))"
-
-
 def param_sql(key: str, slot: str, params: str = "event_params") -> str:
     """Slot of the first parameter entry with the key; NULL when absent."""
     return f"(list_filter({params}, lambda p: p.key = '{key}')[1]).value.{slot}"
-
-
-def utc_date_sql(col: str = "event_timestamp") -> str:
-    return f"CAST(make_timestamp({col}) AS DATE)"

@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from adtrail.functions.events import utc_date
 from adtrail.functions.sql import register_sql_functions
-from adtrail.operators.joins import broadcast_if_small
 from adtrail.plans import ad_facts, ad_reports, event_reports
-from adtrail.sources.schemas import LOADED_WEB_EVENTS, WEB_EVENTS
+from adtrail.sources.schemas import LOADED_WEB_EVENTS
 from adtrail.sources.tables import AdTables, shard_range
 
 LOADED_COLUMNS = [f.name for f in LOADED_WEB_EVENTS.fields]
@@ -55,7 +54,12 @@ def load_event_shards(events: DataFrame, target: str, reload: Sequence[str] = ()
     manifest_path = f"{target.rstrip('/')}/{MANIFEST}"
     loaded = _read_optional(spark, manifest_path, "table_suffix string, loaded_at timestamp") \
         .select("table_suffix").where(~F.col("table_suffix").isin(*reload)).distinct()
-    pending = events.join(broadcast_if_small(loaded), "table_suffix", "left_anti") \
+    # one value a day: as a literal list it prunes the folders that are loaded already
+    suffixes = [r["table_suffix"] for r in events.select("table_suffix").distinct().join(
+        loaded, "table_suffix", "left_anti").collect()]
+    if not suffixes and not loaded.isEmpty():
+        return read_loaded_events(spark, target)
+    pending = events.where(F.col("table_suffix").isin(suffixes)) \
         .withColumn("event_date", utc_date("event_timestamp")) \
         .select(*LOADED_COLUMNS)
     _overwrite_partitions(pending, target, ["table_suffix"])
@@ -69,11 +73,6 @@ def read_loaded_events(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(LOADED_WEB_EVENTS).parquet(target).select(*LOADED_COLUMNS)
 
 
-def loaded_as_events(loaded: DataFrame) -> DataFrame:
-    """The loaded table in the export's own column set, for the reports."""
-    return loaded.select(*[f.name for f in WEB_EVENTS.fields])
-
-
 # --- unified ad facts -----------------------------------------------------------------------
 
 def load_ad_facts(ads: AdTables, target: str, months: Sequence[dt.date] = ()) -> DataFrame:
@@ -108,7 +107,7 @@ def restate_ad_facts(delivery: DataFrame, target: str, delivery_id: int) -> Data
     recorded = _read_optional(spark, manifest_path,
                               "media_source string, ad_date date, delivery_id bigint")
     newest = recorded.groupBy(*SLICE).agg(F.max("delivery_id").alias("__newest"))
-    fresh = (delivery.join(broadcast_if_small(newest), list(SLICE), "left")
+    fresh = (delivery.join(newest, list(SLICE), "left")
              .where(F.col("__newest").isNull() | (F.col("__newest") <= F.lit(delivery_id)))
              .drop("__newest"))
     cols = [c for c in fresh.columns if c not in SLICE] + list(SLICE)

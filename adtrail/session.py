@@ -7,7 +7,6 @@ shown in the session zone, so sessions built here use UTC.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -64,12 +63,3 @@ def shared_work_dir(spark: SparkSession, purpose: str) -> str:
         spark.sparkContext.setCheckpointDir(root)
     root = str(root)
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use the path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

@@ -17,7 +17,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtrail.operators.joins import broadcast_if_small
 from adtrail.session import shared_work_dir
 
 
@@ -48,7 +47,7 @@ def upsert_partitions(changes: DataFrame, target: str, keys: Sequence[str],
         if current is None:
             merged = changes
         else:
-            affected = broadcast_if_small(changes.select(partition_col).distinct())
+            affected = changes.select(partition_col).distinct()
             stored = current.join(affected, partition_col, "left_semi")
             changed_keys = changes.select(*[F.col(k).alias(f"__k_{k}") for k in keys])
             cond = [stored[k].eqNullSafe(changed_keys[f"__k_{k}"]) for k in keys]

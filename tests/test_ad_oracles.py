@@ -53,10 +53,14 @@ def test_named_facts_agree_with_and_without_broadcast(spark, dataset):
     ads = read_ad_tables(spark, data_dir(dataset))
     keys = ["ad_date", "media_source", *ad_facts.NAME_KEYS]
 
-    def totals(max_rows):
-        facts = ad_facts.named_facts(ads, max_broadcast_rows=max_rows)
+    def totals(threshold):
+        before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        facts = ad_facts.named_facts(ads)
         sums = facts.groupBy(*keys).agg(*[F.sum(c) for c in ("spend", "impressions", "clicks",
                                                              "value")])
-        return sorted((tuple(r) for r in sums.collect()), key=repr)
+        found = sorted((tuple(r) for r in sums.collect()), key=repr)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        return found
 
-    assert totals(0) == totals(10 ** 6)
+    assert totals("-1") == totals("100m")

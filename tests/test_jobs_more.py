@@ -119,3 +119,18 @@ def test_propensity_scores_later_sessions_with_auc(spark, dataset):
     auc = BinaryClassificationEvaluator(rawPredictionCol="purchase_probability", labelCol="label") \
         .evaluate(joined.withColumn("label", F.col("purchased").cast("double")))
     assert auc >= 0.65
+
+
+def test_shard_load_adds_only_new_days(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from adtrail.plans.loads import load_event_shards
+    from adtrail.sources.tables import read_web_events
+
+    events = read_web_events(spark, sf001)
+    first = events.agg(F.min("table_suffix")).first()[0]
+    target = str(tmp_path / "events")
+    assert load_event_shards(events.where(F.col("table_suffix") == first), target).count() == events.where(F.col("table_suffix") == first).count()
+    for _ in range(2):
+        loaded = load_event_shards(events, target)
+        assert loaded.count() == events.count()
