@@ -6,8 +6,8 @@ checkpoint directory (``spark.checkpoint.dir``).
 
 ``tables_root`` is the folder holding the input tables as
 ``<name>.parquet``. Each function reads what its report needs with the
-declared schemas and returns the report as a lazy DataFrame; nothing is
-computed until the caller writes or collects it.
+declared schemas and returns the report as a DataFrame. Reports are lazy;
+jobs that write do so before they return.
 """
 
 from __future__ import annotations
@@ -56,6 +56,10 @@ def monthly_campaign_trends(spark: SparkSession, root: str) -> DataFrame:
     return ad_reports.monthly_campaign_trends(read_ad_tables(spark, root))
 
 
+def adset_monthly_trends(spark: SparkSession, root: str) -> DataFrame:
+    return ad_reports.adset_monthly_trends(read_ad_tables(spark, root))
+
+
 def monthly_trend_percent_change(spark: SparkSession, root: str) -> DataFrame:
     return ad_reports.monthly_trend_percent_change(read_ad_tables(spark, root))
 
@@ -68,8 +72,8 @@ def campaign_cumulative_spend(spark: SparkSession, root: str) -> DataFrame:
     return ad_reports.campaign_cumulative_spend(read_ad_tables(spark, root))
 
 
-def top_campaigns_by_spend(spark: SparkSession, root: str) -> DataFrame:
-    return ad_reports.top_campaigns_by_spend(read_ad_tables(spark, root))
+def top_campaigns_by_spend(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return ad_reports.top_campaigns_by_spend(read_ad_tables(spark, root), k)
 
 
 def campaign_activity_span(spark: SparkSession, root: str) -> DataFrame:
@@ -84,8 +88,10 @@ def utm_campaign_tags(spark: SparkSession, root: str) -> DataFrame:
     return ad_facts.utm_campaign_tags(read_ad_tables(spark, root))
 
 
-def ad_facts_unified(spark: SparkSession, root: str) -> DataFrame:
-    return ad_facts.ad_facts_unified(read_ad_tables(spark, root))
+def ad_facts_unified(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the facts of both platforms as one table partitioned by month."""
+    target = target or shared_work_dir(spark, "ad-facts-unified")
+    return loads.load_ad_facts(read_ad_tables(spark, root), target)
 
 
 def social_ads_named(spark: SparkSession, root: str) -> DataFrame:
@@ -94,8 +100,10 @@ def social_ads_named(spark: SparkSession, root: str) -> DataFrame:
 
 # --- ad data quality ----------------------------------------------------------------------
 
-def ad_fact_validation(spark: SparkSession, root: str) -> DataFrame:
-    return ad_quality.ad_fact_validation(read_ad_tables(spark, root))
+def ad_fact_validation(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Check every ad fact row and write passing and quarantined rows apart."""
+    target = target or shared_work_dir(spark, "ad-facts-validated")
+    return loads.write_validated_facts(ad_quality.ad_fact_validation(read_ad_tables(spark, root)), target)
 
 
 def unmatched_ad_references(spark: SparkSession, root: str) -> DataFrame:
@@ -133,16 +141,16 @@ def event_params_long(spark: SparkSession, root: str) -> DataFrame:
     return event_reports.event_params_long(read_web_events(spark, root))
 
 
-def funnel_event_extract(spark: SparkSession, root: str) -> DataFrame:
-    return event_reports.funnel_event_extract(read_web_events(spark, root))
+def funnel_event_extract(spark: SparkSession, root: str, prefix: str = "2021") -> DataFrame:
+    return event_reports.funnel_event_extract(read_web_events(spark, root), prefix)
 
 
 def page_path_of_urls(spark: SparkSession, root: str) -> DataFrame:
     return event_reports.page_path_of_urls(read_web_events(spark, root))
 
 
-def channel_conversion_daily(spark: SparkSession, root: str) -> DataFrame:
-    return event_reports.channel_conversion_daily(read_web_events(spark, root))
+def channel_conversion_daily(spark: SparkSession, root: str, limit: int | None = 1000) -> DataFrame:
+    return event_reports.channel_conversion_daily(read_web_events(spark, root), limit)
 
 
 def funnel_by_device(spark: SparkSession, root: str) -> DataFrame:
@@ -157,16 +165,20 @@ def daily_funnel_steps(spark: SparkSession, root: str) -> DataFrame:
     return event_reports.daily_funnel_steps(read_web_events(spark, root))
 
 
-def landing_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return event_reports.landing_sessions(read_web_events(spark, root))
+def landing_sessions(spark: SparkSession, root: str, start: str | None = "20200101", end: str | None = "20201231") -> DataFrame:
+    return event_reports.landing_sessions(read_web_events(spark, root), start, end)
+
 
+def landing_page_conversion(spark: SparkSession, root: str, start: str | None = "20200101", end: str | None = "20201231", top: int | None = 10) -> DataFrame:
+    return event_reports.landing_page_conversion(read_web_events(spark, root), start, end, top)
 
-def landing_page_conversion(spark: SparkSession, root: str) -> DataFrame:
-    return event_reports.landing_page_conversion(read_web_events(spark, root))
 
+def landing_page_conversion_by_channel(spark: SparkSession, root: str, start: str | None = "20200101", end: str | None = "20201231") -> DataFrame:
+    return event_reports.landing_page_conversion_by_channel(read_web_events(spark, root), start, end)
 
-def landing_page_conversion_by_channel(spark: SparkSession, root: str) -> DataFrame:
-    return event_reports.landing_page_conversion_by_channel(read_web_events(spark, root))
+
+def page_scroll_depth(spark: SparkSession, root: str, threshold: int = 90) -> DataFrame:
+    return event_reports.page_scroll_depth(read_web_events(spark, root), threshold)
 
 
 def page_path_popularity(spark: SparkSession, root: str) -> DataFrame:
@@ -243,8 +255,8 @@ def sampled_engagement_correlation(spark: SparkSession, root: str) -> DataFrame:
     return approx.sampled_engagement_correlation(read_web_events(spark, root))
 
 
-def approx_top_landing_pages(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_top_landing_pages(read_web_events(spark, root))
+def approx_top_landing_pages(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return approx.approx_top_landing_pages(read_web_events(spark, root), k)
 
 
 # --- ads beside site sessions ---------------------------------------------------------------
@@ -284,11 +296,6 @@ def event_shard_load(spark: SparkSession, root: str, target: str | None = None)
     return loads.load_event_shards(read_web_events(spark, root), target)
 
 
-def ad_facts_unified_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    target = target or shared_work_dir(spark, "ad-facts-unified")
-    return loads.load_ad_facts(read_ad_tables(spark, root), target)
-
-
 def sql_url_decode_function(spark: SparkSession, root: str) -> DataFrame:
     return loads.decode_with_sql_function(read_ad_tables(spark, root))
 

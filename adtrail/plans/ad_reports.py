@@ -118,9 +118,12 @@ def monthly_kpis(ads: AdTables) -> DataFrame:
     """
     facts = stacked_facts(ads).withColumnRenamed("utm_campaign", "daily_tag") \
         .withColumnRenamed("utm_campaign_monthly", "utm_campaign")
-    sums = facts.groupBy("ad_month", "utm_campaign").agg(*_totals())
-    return sums.select(
-        "ad_month", "utm_campaign", *TOTALS,
+    return _monthly_rollup(facts, ["ad_month", "utm_campaign"])
+
+
+def _monthly_rollup(facts: DataFrame, keys: list[str]) -> DataFrame:
+    return facts.groupBy(*keys).agg(*_totals()).select(
+        *keys, *TOTALS,
         divide_float("total_clicks", "total_impressions", 100.0).alias("ctr"),
         divide_integer("total_spend", "total_clicks").alias("cpc"),
         divide_integer("total_spend", "total_impressions", 1000).alias("cpm"),
@@ -138,6 +141,14 @@ def monthly_campaign_trends(ads: AdTables, sort: bool = True) -> DataFrame:
     return out.orderBy(*asc_keys(["utm_campaign", "ad_month"])) if sort else out
 
 
+def adset_monthly_trends(ads: AdTables) -> DataFrame:
+    """Monthly KPIs per platform and ad-set name, each with its previous month-with-data value and change."""
+    facts = named_facts(ads, zero_fill=True).withColumn("ad_month", month_start("ad_date"))
+    series = ["media_source", "adset_name"]
+    trends = with_previous(_monthly_rollup(facts, ["ad_month", *series]), KPIS, series, "ad_month")
+    return trends.select("ad_month", *series, *TOTALS, *[c for k in KPIS for c in (k, f"prev_{k}", f"{k}_diff")])
+
+
 def monthly_trend_percent_change(ads: AdTables) -> DataFrame:
     """Month-over-month percentage change of each KPI against the previous month with data."""
     w = Window.partitionBy("utm_campaign").orderBy(F.col("ad_month").asc())

@@ -245,6 +245,34 @@ def page_path_popularity(events: DataFrame) -> DataFrame:
         F.count_distinct("session_key").alias("sessions"))
 
 
+def page_scroll_depth(events: DataFrame, threshold: int = 90) -> DataFrame:
+    """Per page path: distinct views, the scroll events that followed them and the share scrolled to ``threshold``.
+
+    A scroll belongs to its session's latest view at or before it. Sessions
+    without a device or session id are left out, and repeated rows count once.
+    """
+    session = ["user_pseudo_id", SID]
+    is_view = F.col("event_name") == "page_view"
+    depths = F.transform(F.filter("event_params", lambda p: p["key"] == "percent_scrolled"), lambda p: p["value"]["int_value"])
+    rows = events.where(F.col("event_name").isin("page_view", "scroll", "session_start")).select(
+        "user_pseudo_id", param_int("event_params", SID).alias(SID), "event_name", "event_timestamp",
+        F.when(F.col("event_name") != "scroll", page_path(param_string("event_params", "page_location"))).alias("page_path"),
+        F.when(F.col("event_name") == "scroll", F.array_max(depths)).alias("depth")).dropna(subset=session)
+    until_now = Window.partitionBy(*session).orderBy("event_timestamp").rangeBetween(Window.unboundedPreceding, 0)
+    hits = rows.where(F.col("event_name") != "session_start").distinct().withColumn(
+        "viewed_at", F.max(F.when(is_view, F.col("event_timestamp"))).over(until_now)).where("viewed_at is not null")
+    moments = hits.groupBy(*session, "viewed_at").agg(
+        F.collect_set(F.when(is_view, F.struct("page_path"))).alias("pages"), count_if(~is_view).alias("scrolls"),
+        any_flag(F.col("depth") >= threshold).alias("deep"))
+    pages = moments.select(F.explode("pages").alias("page"), "scrolls", "deep").groupBy("page.page_path").agg(
+        F.count("*").alias("views"), F.sum("scrolls").alias("scrolls"), F.sum("deep").alias("scrolled_views"))
+    landings = rows.where(F.col("event_name") == "session_start").select("page_path", *session).distinct().groupBy(
+        F.col("page_path").alias("landing_path")).agg(F.count("*").alias("landing_sessions"))
+    return pages.join(landings, F.col("page_path").eqNullSafe(F.col("landing_path")), "left").select(
+        "page_path", "views", "scrolls", "scrolled_views", (F.col("scrolled_views") / F.col("views")).alias("scroll_share"),
+        F.coalesce("landing_sessions", F.lit(0)).cast("bigint").alias("landing_sessions"))
+
+
 # --- sessions ----------------------------------------------------------------------------
 
 def session_rows(events: DataFrame) -> DataFrame:
@@ -259,17 +287,13 @@ def session_rows(events: DataFrame) -> DataFrame:
     ).where(F.col("user_pseudo_id").isNotNull() & F.col(SID).isNotNull())
 
 
-def session_features(events: DataFrame, rows_hook=None, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+def session_features(events: DataFrame) -> DataFrame:
     """One row per (user_pseudo_id, ga_session_id) with its engagement and purchase features.
 
     Columns: user_pseudo_id, ga_session_id, events, is_engaged_count,
     activity_time_msec, purchased, purchase_events, first_ts, last_ts,
     landing_page, first_channel (source, medium of the earliest event),
     first_device, first_page, min_session_number, first_purchase_ts.
-
-    ``rows_hook`` may add columns (or a watermark) to the session rows before
-    aggregation, and ``extra_keys`` names extra grouping columns that are
-    functions of the session identity; the streaming summary uses both.
     """
     is_start = F.col("event_name") == "session_start"
     landing = F.min(F.when(is_start, F.struct(
@@ -281,10 +305,7 @@ def session_features(events: DataFrame, rows_hook=None, extra_keys: tuple[str, .
         F.col("device.category").alias("device"),
         F.col("page_location").isNull().alias("no_page"), F.col("page_location").alias("page")))
     is_purchase = F.col("event_name") == "purchase"
-    rows = session_rows(events)
-    if rows_hook is not None:
-        rows = rows_hook(rows)
-    agg = rows.groupBy("user_pseudo_id", SID, *extra_keys).agg(
+    agg = session_rows(events).groupBy("user_pseudo_id", SID).agg(
         F.count(F.lit(1)).alias("events"),
         count_if(F.col("session_engaged") == "1").alias("is_engaged_count"),
         F.sum(F.coalesce(F.col("engagement_time_msec"), F.lit(0))).alias("activity_time_msec"),
@@ -303,7 +324,6 @@ def session_features(events: DataFrame, rows_hook=None, extra_keys: tuple[str, .
         F.col("__first.medium").alias("first_medium"),
         F.col("__first.device").alias("first_device"),
         F.col("__first.page").alias("first_page"),
-        *extra_keys,
     )
 
 

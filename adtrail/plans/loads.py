@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from adtrail.functions.events import utc_date
 from adtrail.functions.sql import register_sql_functions
@@ -25,16 +26,18 @@ LOADED_COLUMNS = [f.name for f in LOADED_WEB_EVENTS.fields]
 MANIFEST = "_loaded_shards"
 
 
-def _read_optional(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def _read_optional(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The table at ``path``, or an empty one with ``schema`` when nothing is there yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", *[F.col(c) for c in partition_by]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
@@ -85,36 +88,41 @@ def load_ad_facts(ads: AdTables, target: str, months: Sequence[dt.date] = ()) ->
         facts = facts.where(F.col("ad_month").isin(*months))
     _overwrite_partitions(facts, target, ["ad_month"])
     spark = facts.sparkSession
-    return spark.read.parquet(target).select(*facts.columns)
+    return spark.read.schema(facts.schema).parquet(target).select(*facts.columns)
 
 
 # --- restatements ---------------------------------------------------------------------------
 
 SLICE = ("media_source", "ad_date")
-SLICE_MANIFEST = "_slice_deliveries"
 
 
-def restate_ad_facts(delivery: DataFrame, target: str, delivery_id: int) -> DataFrame:
-    """Upsert a delivery of unified ad facts so each platform-day slice holds its latest delivery.
+def restate_ad_facts(facts: DataFrame, target: str, delivery: int) -> DataFrame:
+    """Merge a delivery of ad facts so that each platform-day slice holds its latest delivery.
 
-    ``target`` is partitioned by (media_source, ad_date). Slices whose
-    recorded delivery is newer than ``delivery_id`` are left alone, so
-    deliveries may be applied in any order; the others are replaced whole
-    by dynamic partition overwrite. Returns the table.
+    ``target`` is partitioned by (media_source, ad_date) and each row carries
+    the number of its delivery, so data and record cannot part. Slices that
+    hold a newer delivery are left alone; the others are replaced whole.
+    Merging again, or in another order, gives the same table. Returns it.
     """
-    spark = delivery.sparkSession
-    manifest_path = f"{target.rstrip('/')}/{SLICE_MANIFEST}"
-    recorded = _read_optional(spark, manifest_path,
-                              "media_source string, ad_date date, delivery_id bigint")
-    newest = recorded.groupBy(*SLICE).agg(F.max("delivery_id").alias("__newest"))
-    fresh = (delivery.join(newest, list(SLICE), "left")
-             .where(F.col("__newest").isNull() | (F.col("__newest") <= F.lit(delivery_id)))
-             .drop("__newest"))
-    cols = [c for c in fresh.columns if c not in SLICE] + list(SLICE)
-    _overwrite_partitions(fresh.select(*cols), target, list(SLICE))
-    (fresh.select(*SLICE).distinct().withColumn("delivery_id", F.lit(delivery_id).cast("bigint"))
-     .write.mode("append").parquet(manifest_path))
-    return spark.read.parquet(target)
+    spark = facts.sparkSession
+    rows = facts.withColumn("delivery", F.lit(delivery).cast("int"))
+    newer = _read_optional(spark, target, rows.schema).where(F.col("delivery") > delivery).select(
+        *[F.col(c).alias(f"__{c}") for c in SLICE]).distinct()
+    same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in SLICE]
+    _overwrite_partitions(rows.join(newer, same, "left_anti"), target, SLICE)
+    return spark.read.schema(rows.schema).parquet(target).select(*rows.columns)
+
+
+# --- validated facts --------------------------------------------------------------------------
+
+def write_validated_facts(checked: DataFrame, target: str) -> DataFrame:
+    """Write checked ad facts apart: passing rows to ``quarantined=false``, the others to ``quarantined=true``.
+
+    Both folders are written in one pass and are tables of their own.
+    Returns all rows, read back.
+    """
+    _overwrite_partitions(checked, target, ["quarantined"])
+    return checked.sparkSession.read.schema(checked.schema).parquet(target).select(*checked.columns)
 
 
 # --- SQL function -----------------------------------------------------------------------------

@@ -12,14 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtrail.functions.events import FUNNEL_STEPS, utc_date
+from adtrail.functions.events import CONVERSION_EVENTS, FUNNEL_STEPS, utc_date, utc_timestamp
+from adtrail.functions.metrics import conversion_rate
+from adtrail.operators.aggregates import any_flag, count_if, session_step_counts
 from adtrail.plans import ad_reports, event_reports
 from adtrail.plans.event_reports import SID
 from adtrail.plans.ad_facts import stacked_facts
 from adtrail.plans.loads import read_loaded_events
 from adtrail.sources.schemas import SEARCH_ADS_DAILY, SOCIAL_ADS_DAILY, WEB_EVENTS
 from adtrail.sources.tables import AdTables
-from adtrail.streaming.upsert import read_upserted, upsert_partitions
+from adtrail.streaming.partials import merge_batch
 
 DEFAULT_TRIGGER = {"availableNow": True}
 
@@ -85,150 +87,117 @@ def stream_funnel_extract(spark: SparkSession, landing: str, target: str, checkp
     return spark.read.schema(schema).parquet(target)
 
 
-# --- upsert jobs (stateful aggregation + idempotent partition rewrite) -------------------------
+# --- result tables kept current (see adtrail.streaming.partials) -------------------------------
 
-CHANNEL_KEYS = ("event_date", "source", "medium", "campaign")
-CHANNEL_COLUMNS = ("event_date", "source", "medium", "campaign", "user_sessions_count",
-                   "visit_to_cart", "visit_to_checkout", "visit_to_purchase")
+def _keep_current(stream: DataFrame, reduce, merge, day: str, target: str, checkpoint: str,
+                  trigger: dict | None) -> None:
+    """Reduce each batch to partial results and merge the days it touched into ``target``.
 
+    The partial results are part of the stream's progress, so they live in its
+    checkpoint folder: starting afresh without it starts from nothing.
+    """
+    def update(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(reduce(batch), batch_id, f"{checkpoint.rstrip('/')}/partials", target, day, merge)
 
-def channel_conversion_counts_stream(stream: DataFrame, lateness: str = "4 days") -> DataFrame:
-    """Running distinct-session counts per UTC day and channel.
+    _run(stream.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint), trigger)
 
-    Each qualifying event yields a marker 'any' plus its step marker; the
-    stream keeps one row per (day, channel, session, marker) and counts the
-    kept rows per group, which is the distinct-session count of each step.
-    Both the de-duplication and the counts are keyed by the day's start,
-    which carries a watermark of ``lateness`` behind the newest day seen, so
-    the state of a day is dropped once no more rows can arrive for it
-    instead of growing with every session ever seen. Rows for a day older
-    than the watermark are ignored; ``lateness`` must cover how long after
-    its day an event can still land.
-    """
-    markers = F.array(F.lit("any"), F.col("event_name"))
-    rows = stream.where(F.col("event_name").isin("session_start", "add_to_cart",
-                                                 "begin_checkout", "purchase")).select(
-        utc_date("event_timestamp").alias("event_date"),
-        F.col("traffic_source.source").alias("source"),
-        F.col("traffic_source.medium").alias("medium"),
+
+CHANNEL = ("event_date", "source", "medium", "campaign")
+STEPS = {"cart": "add_to_cart", "checkout": "begin_checkout", "purchase": "purchase"}
+
+
+def channel_sessions(events: DataFrame) -> DataFrame:
+    """One row per UTC day, channel and session, with flags for the steps it reached."""
+    rows = events.where(F.col("event_name").isin(*CONVERSION_EVENTS)).select(
+        utc_date("event_timestamp").alias("event_date"), "traffic_source.source", "traffic_source.medium",
         F.col("traffic_source.name").alias("campaign"),
-        event_reports.session_key_column().alias("session_key"),
-        F.explode(F.array_distinct(markers)).alias("marker"))
-    day_start = F.timestamp_seconds(F.unix_date("event_date").cast("bigint") * F.lit(86_400))
-    rows = rows.withColumn("day_start", day_start).withWatermark("day_start", lateness)
-    distinct = rows.dropDuplicates([*CHANNEL_KEYS, "day_start", "session_key", "marker"])
-    has_key = F.col("session_key").isNotNull()
+        event_reports.session_key_column().alias("session_key"), "event_name")
+    return rows.groupBy(*CHANNEL, "session_key").agg(
+        *[any_flag(F.col("event_name") == event).alias(step) for step, event in STEPS.items()])
 
-    def sessions_with(marker):
-        return F.count(F.when(has_key & (F.col("marker") == marker), F.lit(1)))
 
-    return distinct.groupBy(*CHANNEL_KEYS, "day_start").agg(
-        sessions_with("any").alias("user_sessions_count"),
-        sessions_with("add_to_cart").alias("cart"),
-        sessions_with("begin_checkout").alias("checkout"),
-        sessions_with("purchase").alias("purchase"))
+def channel_rates(parts: DataFrame) -> DataFrame:
+    counts = session_step_counts(parts, CHANNEL, "session_key", {s: F.col(s) == 1 for s in STEPS})
+    return counts.select(*CHANNEL, F.col("sessions").alias("user_sessions_count"),
+                         *[conversion_rate(step, "sessions").alias(f"visit_to_{step}") for step in STEPS])
 
 
 def stream_channel_conversion(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                              lateness: str = "4 days", trigger: dict | None = None,
+                              trigger: dict | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the daily channel conversion table current as event files land.
-
-    State is bounded by ``lateness`` (see ``channel_conversion_counts_stream``).
-    """
-    counts = channel_conversion_counts_stream(
-        read_event_stream(spark, landing, max_files_per_trigger), lateness)
-    n = F.col("user_sessions_count")
-
-    def rate(c):
-        return F.when(n > 0, F.col(c).cast("double") / n.cast("double"))
-
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        rows = batch.select(*CHANNEL_KEYS, "user_sessions_count",
-                            rate("cart").alias("visit_to_cart"),
-                            rate("checkout").alias("visit_to_checkout"),
-                            rate("purchase").alias("visit_to_purchase"))
-        upsert_partitions(rows, target, CHANNEL_KEYS, "event_date")
-
-    writer = (counts.writeStream.outputMode("update").foreachBatch(upsert)
-              .option("checkpointLocation", checkpoint))
-    _run(writer, trigger)
+    """Keep the daily channel conversion table current as event files land, in any order."""
+    _keep_current(read_event_stream(spark, landing, max_files_per_trigger), channel_sessions,
+                  channel_rates, "event_date", target, checkpoint, trigger)
     schema = ("event_date date, source string, medium string, campaign string, "
               "user_sessions_count bigint, visit_to_cart double, visit_to_checkout double, "
               "visit_to_purchase double")
-    return read_upserted(spark, target, schema, CHANNEL_COLUMNS)
-
-
-KPI_COLUMNS = ("ad_date", "utm_campaign", *ad_reports.TOTALS, *ad_reports.KPIS)
+    return _read_result(spark, target, schema)
 
 
 def stream_daily_campaign_kpis(spark: SparkSession, social_landing: str, search_landing: str,
                                target: str, checkpoint: str, trigger: dict | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep daily campaign KPIs current as both ad exports land, late rows included.
-
-    The stream keeps running sums per (ad_date, tag); each micro-batch
-    upserts the changed dates' rows with KPIs recomputed from the sums.
-    """
+    """Keep daily campaign KPIs current as both ad exports land, late rows included."""
     social, search = read_ad_streams(spark, social_landing, search_landing,
                                      max_files_per_trigger)
     ads = AdTables(social=social, adsets=None, campaigns=None, search=search)
-    sums = stacked_facts(ads).groupBy("ad_date", "utm_campaign").agg(
-        *[F.sum(c).alias(f"total_{c}") for c in ("spend", "impressions", "clicks", "value")])
+    measures = ("spend", "impressions", "clicks", "value")
 
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        rows = batch.select("ad_date", "utm_campaign", *ad_reports.TOTALS,
-                            *ad_reports.rounded_kpis())
-        upsert_partitions(rows, target, ("ad_date", "utm_campaign"), "ad_date")
+    def sums(facts: DataFrame) -> DataFrame:
+        return facts.groupBy("ad_date", "utm_campaign").agg(*[F.sum(c).alias(c) for c in measures])
 
-    writer = (sums.writeStream.outputMode("update").foreachBatch(upsert)
-              .option("checkpointLocation", checkpoint))
-    _run(writer, trigger)
+    _keep_current(stacked_facts(ads), sums, lambda parts: ad_reports.kpi_rollup(parts, ["ad_date", "utm_campaign"]),
+                  "ad_date", target, checkpoint, trigger)
     schema = ("ad_date date, utm_campaign string, total_spend bigint, total_impressions bigint, "
               "total_clicks bigint, total_value bigint, ctr decimal(38,2), cpc decimal(38,2), "
               "cpm decimal(38,2), romi decimal(38,2)")
-    return read_upserted(spark, target, schema, KPI_COLUMNS)
-
+    return _read_result(spark, target, schema)
 
-SESSION_COLUMNS = ("user_pseudo_id", SID, "events", "is_engaged_count", "activity_time_msec",
-                   "purchased", "first_event", "last_event", "landing_page")
 
+LAST_START = 4_102_444_800
+"""2100-01-01 in epoch seconds; session ids past it are no start times."""
 
-def stream_session_summary(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                           lateness: str = "4 days", trigger: dict | None = None,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per-session summaries from the event stream, with state bounded by lateness.
-
-    Sessions are keyed by (device, ga_session_id); ga_session_id is the
-    session start in epoch seconds, so its timestamp is the event-time
-    column the watermark runs on. State of a session is dropped once the
-    watermark (latest session start seen minus ``lateness``) passes its
-    start; until then late rows update it and the session is re-emitted and
-    upserted, so the table keeps the latest version of each session.
-    """
-    stream = read_event_stream(spark, landing, max_files_per_trigger)
 
-    def with_start(rows: DataFrame) -> DataFrame:
-        return (rows.withColumn("session_start", F.timestamp_seconds(F.col(SID)))
-                .withColumn("session_day", F.date_from_unix_date(
-                    F.floor(F.col(SID) / F.lit(86_400)).cast("int")))
-                .withWatermark("session_start", lateness))
+def session_parts(events: DataFrame) -> DataFrame:
+    """What a batch knows of each session (device and ga_session_id).
 
-    sessions = event_reports.session_features(stream, rows_hook=with_start,
-                                              extra_keys=("session_start", "session_day"))
+    ``session_day`` comes from the id, which is the session's start in epoch
+    seconds. Clients send it, so ids that are no sensible time share day -1.
+    """
+    sid = F.col(SID)
+    start = F.when(F.col("event_name") == "session_start", F.struct(
+        "event_timestamp", F.col("page_location").isNull().alias("no_page"), "page_location"))
+    return event_reports.session_rows(events).groupBy("user_pseudo_id", SID).agg(
+        F.count(F.lit(1)).alias("events"),
+        count_if(F.col("session_engaged") == "1").alias("is_engaged_count"),
+        F.sum(F.coalesce("engagement_time_msec", F.lit(0))).alias("activity_time_msec"),
+        any_flag(F.col("event_name") == "purchase").alias("purchased"),
+        F.min("event_timestamp").alias("first_ts"), F.max("event_timestamp").alias("last_ts"),
+        F.min(start).alias("start"),
+    ).withColumn("session_day", F.when(sid.between(0, LAST_START), F.floor(sid / 86_400).cast("int")).otherwise(-1))
+
+
+def merged_sessions(parts: DataFrame) -> DataFrame:
+    totals = ("events", "is_engaged_count", "activity_time_msec")
+    return parts.groupBy("session_day", "user_pseudo_id", SID).agg(
+        *[F.sum(c).alias(c) for c in totals], F.max("purchased").alias("purchased"),
+        utc_timestamp(F.min("first_ts")).alias("first_event"), utc_timestamp(F.max("last_ts")).alias("last_event"),
+        F.min("start")["page_location"].alias("landing_page"))
 
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        rows = batch.select(
-            "user_pseudo_id", SID, "events", "is_engaged_count", "activity_time_msec",
-            "purchased", F.timestamp_micros("first_ts").alias("first_event"),
-            F.timestamp_micros("last_ts").alias("last_event"), "landing_page", "session_day")
-        upsert_partitions(rows, target, ("user_pseudo_id", SID), "session_day")
 
-    writer = (sessions.writeStream.outputMode("update").foreachBatch(upsert)
-              .option("checkpointLocation", checkpoint))
-    _run(writer, trigger)
+def stream_session_summary(spark: SparkSession, landing: str, target: str, checkpoint: str,
+                           trigger: dict | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep one summary row per session current as event files land, in any order."""
+    _keep_current(read_event_stream(spark, landing, max_files_per_trigger), session_parts,
+                  merged_sessions, "session_day", target, checkpoint, trigger)
     schema = ("user_pseudo_id string, ga_session_id bigint, events bigint, "
               "is_engaged_count bigint, activity_time_msec bigint, purchased int, "
               "first_event timestamp, last_event timestamp, landing_page string, "
-              "session_day date")
-    return read_upserted(spark, target, schema, SESSION_COLUMNS)
+              "session_day int")
+    return _read_result(spark, target, schema).drop("session_day")
+
+
+def _read_result(spark: SparkSession, target: str, schema: str) -> DataFrame:
+    table = spark.read.schema(schema).parquet(target)
+    return table.select(*spark.createDataFrame([], schema).columns)

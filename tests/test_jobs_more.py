@@ -1,13 +1,16 @@
 """Attribution, loads, exports, the SQL function and the propensity model."""
 
+import datetime as dt
 import os
 import tempfile
+from dataclasses import replace
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from adtrail import jobs
+from adtrail.__main__ import options
 from adtrail.plans import attribution, event_reports, loads
 from adtrail.sources.tables import read_ad_tables, read_web_events
 
@@ -65,8 +68,26 @@ def test_ad_fact_load_replaces_one_month(spark, dataset):
     full = loads.load_ad_facts(ads, target)
     n = full.count()
     month = full.select(F.min("ad_month")).first()[0]
-    again = loads.load_ad_facts(ads, target, months=[month])
+    # made up for the test: the month is exported again with another spend
+    changed = replace(ads, social=ads.social.withColumn("spend", F.lit(7)), search=ads.search.withColumn("spend", F.lit(7)))
+    before = _multiset(full.where(F.col("ad_month") != month))
+    again = loads.load_ad_facts(changed, target, months=[month])
     assert again.count() == n
+    assert [r[0] for r in again.where(F.col("ad_month") == month).select("spend").distinct().collect()] == [7]
+    assert _multiset(again.where(F.col("ad_month") != month)) == before
+
+
+def test_validated_facts_are_written_apart(spark, tmp_path):
+    rows = jobs.ad_fact_validation(spark, data_dir("sf0.001"), str(tmp_path / "facts"))
+    apart = [spark.read.parquet(str(tmp_path / "facts" / f"quarantined={flag}")) for flag in ("false", "true")]
+    assert [part.count() for part in apart] == [rows.where(~F.col("quarantined")).count(), rows.where("quarantined").count()]
+    assert all(part.count() for part in apart)
+
+
+def test_command_line_parameters():
+    assert options(jobs.channel_conversion_daily, ["limit=all"]) == {"limit": None}
+    assert options(jobs.landing_page_conversion, ["start=20210101", "end=all", "top=3"]) == {"start": "20210101", "end": None, "top": 3}
+    assert options(jobs.report_export_bundle, ["start=2021-01-01"]) == {"start": dt.date(2021, 1, 1)}
 
 
 def test_restatement_replaces_slices(spark):
@@ -75,12 +96,12 @@ def test_restatement_replaces_slices(spark):
     from adtrail.plans.ad_facts import ad_facts_unified
     facts = ad_facts_unified(ads)
     target = os.path.join(tempfile.mkdtemp(prefix="restate-"), "facts")
-    loads.restate_ad_facts(facts, target, delivery_id=1)
+    loads.restate_ad_facts(facts, target, delivery=1)
     day = facts.select(F.max("ad_date")).first()[0]
     # A made-up restated delivery for the last day of the social platform.
     newer = facts.where((F.col("ad_date") == day) & (F.col("media_source") == "Facebook Ads")) \
         .limit(3).withColumn("spend", F.lit(999))
-    out = loads.restate_ad_facts(newer, target, delivery_id=2)
+    out = loads.restate_ad_facts(newer, target, delivery=2)
     slice_rows = out.where((F.col("ad_date") == day) & (F.col("media_source") == "Facebook Ads"))
     assert slice_rows.count() == 3
     assert {r["spend"] for r in slice_rows.collect()} == {999}
@@ -88,7 +109,7 @@ def test_restatement_replaces_slices(spark):
     assert others.count() == facts.count() - facts.where(
         (F.col("ad_date") == day) & (F.col("media_source") == "Facebook Ads")).count()
     # An older delivery arriving late does not overwrite the newer slice.
-    out = loads.restate_ad_facts(facts.where(F.col("ad_date") == day), target, delivery_id=1)
+    out = loads.restate_ad_facts(facts.where(F.col("ad_date") == day), target, delivery=1)
     assert {r["spend"] for r in out.where((F.col("ad_date") == day)
                                           & (F.col("media_source") == "Facebook Ads")).collect()} \
         == {999}
