@@ -1,17 +1,18 @@
 """Fuzzy line deduplication by MinHash.
 
-Lines are compared as sets of character shingles: ``SHINGLE`` characters from
-the start of each word. The least shingle hash in each of several random orders
-is the line's signature, cut into ``BANDS`` bands of ``ROWS`` values. Lines
-that agree in a band are compared by the exact Jaccard similarity of their
-shingles, and those of ``SIMILARITY`` or more are linked. Of each component of
-linked lines the first in document and line order stays.
+Lines are compared as sets of character shingles: the ``SHINGLE`` characters
+from the start of each word, and within longer words from every ``SHINGLE``-th
+character, so that every character counts. The least and the greatest shingle
+hash in several random orders are the line's signature, cut into bands. Lines that agree in a band are compared by the exact Jaccard
+similarity of their shingles, and those of ``SIMILARITY`` or more are linked.
+Of each component of linked lines the first in document and line order stays.
 
 Equal lines are one node from the start, known by a 64-bit hash: among ten
 billion different lines a few may share one. Within a band's group the most
-repeated lines are compared with the others first, and lines that are already
-in one component are not compared again, so large groups of near copies need
-few comparisons. Only DataFrame functions are used.
+repeated line is compared with the others first, then random lines in growing
+numbers. Lines that are already in one component are not compared again, so
+large groups of near copies need few comparisons. Only DataFrame functions are
+used.
 
 Lines without a word are always kept. Null texts have no lines. Rows with
 equal id and text are one document: what holds for one holds for all.
@@ -21,33 +22,35 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from adtrail.llm.components import connected_components, kept
-from adtrail.llm.expressions import bound, runs
 
 SHINGLE = 12
-BANDS = 5
-ROWS = 2
+BANDS = 8
 SIMILARITY = 0.8
 STEP = 0x1E3779B97F4A7C15
 
 
 def shingles(line: Column) -> Column:
-    """Distinct hashes of the characters from each word's start; a line of up to three words is one shingle."""
-    def starts(words: Column) -> Column:
-        return F.when(F.size(words) > 3, runs(words, 3, lambda _, *near: F.xxhash64(F.substring(F.concat_ws(" ", *near), 1, SHINGLE)), "bigint")).otherwise(
-            F.array(F.xxhash64(line)))
+    """The characters from each word's start, repeats included."""
+    return F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{1,{SHINGLE}}}))[^ ]{{1,{SHINGLE}}} *"))
 
-    return F.array_distinct(bound(F.split(line, " "), starts))
 
+def signatures(lines: DataFrame) -> DataFrame:
+    """Columns node, copies, bands for each different line (columns node, line).
 
-def bands(hashes: Column) -> Column:
-    """A hash for each band, of the least values in its own random orders."""
-    def least(order: int) -> Column:
-        return F.array_min(F.transform(hashes, lambda x: x.bitwiseXOR(F.lit(order * STEP % (1 << 63)).cast("long"))))
+    A band is a hash of three values: the least and the greatest shingle hash
+    in a random order of its own, and the least in another.
+    """
+    def order(number: int) -> Column:
+        return F.col("hash").bitwiseXOR(F.lit(number * STEP % (1 << 63)).cast("long"))
 
-    return F.array(*[F.xxhash64(F.lit(band), *[least(band * ROWS + row + 1) for row in range(ROWS)]) for band in range(BANDS)])
+    each = lines.select("node", F.posexplode(shingles(F.col("line"))).alias("at", "shingle")).select("node", "at", F.xxhash64("shingle").alias("hash"))
+    values = [v for band in range(BANDS) for v in (
+        F.min(order(2 * band)).alias(f"least{band}"), F.max(order(2 * band)).alias(f"greatest{band}"), F.min(order(2 * band + 1)).alias(f"other{band}"))]
+    ends = each.groupBy("node").agg(F.sum(F.when(F.col("at") == 0, 1).otherwise(0)).alias("copies"), *values)
+    return ends.select("node", "copies", F.array(*[
+        F.xxhash64(F.lit(band), f"least{band}", f"greatest{band}", f"other{band}") for band in range(BANDS)]).alias("bands"))
 
 
 def lines_of(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -63,28 +66,28 @@ def similar_lines(distinct: DataFrame, lines: DataFrame) -> DataFrame:
     """
     spark = lines.sparkSession
     grouped = distinct.select("node", "copies", F.explode("bands").alias("band"))
-    shared = grouped.groupBy("band").agg(F.count("*").alias("size")).where("size > 1").select("band")
-    order = Window.partitionBy("band").orderBy(F.desc("copies"), "node")
-    members = kept(grouped.join(shared, "band").select("band", "node", F.row_number().over(order).alias("rank")))
-    sets = kept(lines.join(members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]).select("node", shingles(F.col("line")).alias("shingles")))
-    links = spark.createDataFrame([], "a long, b long")
+    shared = grouped.groupBy("band").agg(F.count("*").alias("size"), F.max_by("node", F.struct("copies", "node")).alias("top")).where("size > 1")
+    turn = F.when(F.col("node") == F.col("top"), 0).otherwise(1 + F.pmod(F.xxhash64("node"), "size"))
+    members = kept(grouped.join(shared, "band").select("band", "node", turn.alias("turn"), F.col("node").alias("component")))
+    sets = kept(lines.join(members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]).select(
+        "node", F.array_distinct(F.transform(shingles(F.col("line")), lambda x: F.xxhash64(x))).alias("shingles")))
     found = spark.createDataFrame([], "node long, component long")
-    done, step = 0, 1
-    while members.where(F.col("rank") > done + 1).limit(1).count():
-        marked = members.join(found, "node", "left").select("band", "node", "rank", F.coalesce("component", "node").alias("component"))
-        hubs = marked.where(F.col("rank").between(done + 1, done + step)).select("band", F.col("node").alias("hub"), F.col("rank").alias("hub_rank"), F.col("component").alias("hub_component"))
-        pairs = marked.join(hubs, "band").where("rank > hub_rank and component <> hub_component").select(
+    until, step = 1, 64
+    while not members.isEmpty():
+        hubs = members.where(F.col("turn") < until).select("band", F.col("node").alias("hub"), F.col("turn").alias("hub_turn"), F.col("component").alias("hub_component"))
+        later = (F.col("turn") > F.col("hub_turn")) | ((F.col("turn") == F.col("hub_turn")) & (F.col("node") > F.col("hub")))
+        pairs = members.join(hubs, "band").where(later & (F.col("component") != F.col("hub_component"))).select(
             F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
         both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a").join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
         common = F.size(F.array_intersect("x", "y"))
         near = both.where(common >= SIMILARITY * (F.size("x") + F.size("y") - common)).select("a", "b")
-        links = kept(links.unionByName(near))
-        found = kept(connected_components(links))
-        done, step = done + step, step * 64
-        # groups that are one component by now need no more comparisons
-        marked = members.join(found, "node", "left").select("band", F.coalesce("component", "node").alias("component"))
-        open_ = marked.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("band")
-        members = kept(members.join(open_, "band"))
+        found = connected_components(near.unionByName(found.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+        # lines that were compared with their whole group are done, and so are groups whose rest is one component
+        rest = members.where(F.col("turn") >= until).drop("component").join(found, "node", "left").select(
+            "band", "node", "turn", F.coalesce("component", "node").alias("component"))
+        open_ = rest.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("band")
+        members = kept(rest.join(open_, "band"))
+        until, step = until + step, step * 64
     return found
 
 
@@ -95,13 +98,13 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "at")
     lines = lines_of(docs, doc_id, text).select(F.xxhash64("line").alias("node"), place.alias("place"), "line")
-    signed = lines.select("node", "place", bound(shingles(F.col("line")), bands).alias("bands"))
-    distinct = kept(signed.groupBy("node").agg(F.count("*").alias("copies"), F.min("place").alias("first"), F.min("bands").alias("bands")))
-    found = similar_lines(distinct.select("node", "copies", "bands"), lines.select("node", "line"))
-    firsts = distinct.select("node", "copies", "first").join(found, "node", "left").where("copies > 1 or component is not null")
-    stays = firsts.groupBy(F.coalesce("component", "node").alias("component")).agg(F.min("first").alias("stays"))
-    judged = firsts.withColumn("component", F.coalesce("component", "node")).join(stays, "component").select("node", "stays")
-    return lines.select("node", "place").join(judged, "node").where(~F.col("place").eqNullSafe(F.col("stays"))).groupBy(
+    distinct = kept(signatures(lines))
+    found = similar_lines(distinct, lines.select("node", "line"))
+    judged = distinct.select("node", "copies").join(found, "node", "left").where("copies > 1 or component is not null").select(
+        "node", F.coalesce("component", "node").alias("component"))
+    places = kept(lines.select("node", "place").join(judged, "node").select("component", "place"))
+    stays = places.groupBy("component").agg(F.min("place").alias("stays"))
+    return places.join(stays, "component").where(~F.col("place").eqNullSafe(F.col("stays"))).groupBy(
         "place.doc_id", "place.text_hash").agg(F.array_sort(F.collect_set("place.at")).alias("lines"))
 
 
