@@ -172,6 +172,15 @@ def test_partial_matching_is_a_distribution():
     assert sum(10 ** partial_matching.log_probabilities([chr(i) for i in range(128)], trie)) < 1
 
 
+@pytest.mark.parametrize("max_entries", [20, 1_200_000])
+def test_text_scores_use_every_counted_run(docs, texts, max_entries):
+    grams, counts = np.unique(partial_matching.packed([text or "" for text in texts[5:]])[0], return_counts=True)
+    whole = partial_matching.build_trie(partial_matching.shorter_levels(grams, counts, partial_matching.ORDER + 1, 1))
+    expected = partial_matching.log_probabilities([text or "" for text in texts], whole)
+    rows = {r.doc_id: r.score for r in text_scores.score_texts(docs, docs.where("doc_id > 4"), max_entries=max_entries).collect()}
+    assert [rows[i] for i in range(len(texts))] == pytest.approx(expected.tolist())
+
+
 def test_languages_and_mixtures(spark, texts, docs):
     alphabets = {"one": "abcdefg", "two": "nopqrst", "three": "äöüßéèê"}
     rows = [(prose(seed, 60, letters), name) for name, letters in alphabets.items() for seed in range(30)] + [(None, "one"), ("abc", None)]
