@@ -1,8 +1,7 @@
 """Fuzzy line deduplication by MinHash.
 
 Lines are compared as sets of character shingles: the ``SHINGLE`` characters
-from the start of each word, and within longer words from every ``SHINGLE``-th
-character, so that every character counts. The least and the greatest shingle
+from every character on, or the whole line if it is shorter. The least and the greatest shingle
 hash in several random orders are the line's signature, cut into bands. Lines that agree in a band are compared by the exact Jaccard
 similarity of their shingles, and those of ``SIMILARITY`` or more are linked.
 Of each component of linked lines the first in document and line order stays.
@@ -14,7 +13,7 @@ numbers. Lines that are already in one component are not compared again, so
 large groups of near copies need few comparisons. Only DataFrame functions are
 used.
 
-Lines without a word are always kept. Null texts have no lines. Rows with
+Lines of white space are always kept. Null texts have no lines. Rows with
 equal id and text are one document: what holds for one holds for all.
 """
 
@@ -25,15 +24,25 @@ from pyspark.sql import functions as F
 
 from adtrail.llm.components import connected_components, kept
 
-SHINGLE = 12
+SHINGLE = 5
 BANDS = 8
 SIMILARITY = 0.8
 STEP = 0x1E3779B97F4A7C15
 
 
 def shingles(line: Column) -> Column:
-    """The characters from each word's start, repeats included."""
-    return F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{1,{SHINGLE}}}))[^ ]{{1,{SHINGLE}}} *"))
+    """The characters from each character on, repeats included."""
+    return F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}|\\A.{{1,{SHINGLE - 1}}}\\z))."))
+
+
+def alike(a: Column, b: Column) -> Column:
+    """Whether the exact Jaccard similarity of two lines is SIMILARITY or more."""
+    def enough(sets: Column) -> Column:
+        # common / (x + y - common) >= SIMILARITY, in whole numbers
+        return F.size(F.array_intersect(sets["x"], sets["y"])) * round(100 + 100 * SIMILARITY) >= (F.size(sets["x"]) + F.size(sets["y"])) * round(100 * SIMILARITY)
+
+    # inside the function both sets are values, made once
+    return F.transform(F.array(F.struct(F.array_distinct(shingles(a)).alias("x"), F.array_distinct(shingles(b)).alias("y"))), enough)[0]
 
 
 def signatures(lines: DataFrame) -> DataFrame:
@@ -69,8 +78,7 @@ def similar_lines(distinct: DataFrame, lines: DataFrame) -> DataFrame:
     shared = grouped.groupBy("band").agg(F.count("*").alias("size"), F.max_by("node", F.struct("copies", "node")).alias("top")).where("size > 1")
     turn = F.when(F.col("node") == F.col("top"), 0).otherwise(1 + F.pmod(F.xxhash64("node"), "size"))
     members = kept(grouped.join(shared, "band").select("band", "node", turn.alias("turn"), F.col("node").alias("component")))
-    sets = kept(lines.join(members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]).select(
-        "node", F.array_distinct(F.transform(shingles(F.col("line")), lambda x: F.xxhash64(x))).alias("shingles")))
+    texts = kept(lines.join(members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]).select("node", "line"))
     found = spark.createDataFrame([], "node long, component long")
     until, step = 1, 64
     while not members.isEmpty():
@@ -78,9 +86,8 @@ def similar_lines(distinct: DataFrame, lines: DataFrame) -> DataFrame:
         later = (F.col("turn") > F.col("hub_turn")) | ((F.col("turn") == F.col("hub_turn")) & (F.col("node") > F.col("hub")))
         pairs = members.join(hubs, "band").where(later & (F.col("component") != F.col("hub_component"))).select(
             F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
-        both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a").join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
-        common = F.size(F.array_intersect("x", "y"))
-        near = both.where(common >= SIMILARITY * (F.size("x") + F.size("y") - common)).select("a", "b")
+        both = pairs.join(texts.select(F.col("node").alias("a"), F.col("line").alias("x")), "a").join(texts.select(F.col("node").alias("b"), F.col("line").alias("y")), "b")
+        near = both.where(alike(F.col("x"), F.col("y"))).select("a", "b")
         found = connected_components(near.unionByName(found.select(F.col("node").alias("a"), F.col("component").alias("b"))))
         # lines that were compared with their whole group are done, and so are groups whose rest is one component
         rest = members.where(F.col("turn") >= until).drop("component").join(found, "node", "left").select(

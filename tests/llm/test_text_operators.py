@@ -145,6 +145,16 @@ def test_line_dedup_keeps_one_line_of_each_component(spark, nothing):
     assert line_dedup.repeated_lines(nothing).count() == 0
 
 
+def test_line_dedup_finds_lines_with_one_character_changed(spark):
+    # made-up lines, with and without spaces
+    lines = [prose(seed, 40)[:60 + seed % 60] for seed in range(300, 340)] + [prose(seed, 40).replace(" ", "")[:60 + seed % 60] for seed in range(340, 380)]
+    replaced = [line[:30] + "Z" + line[31:] for line in lines]
+    inserted = [line[:9] + "Y" + line[9:] for line in lines]
+    docs = spark.createDataFrame([(i, "\n".join(group)) for i, group in enumerate(zip(lines, replaced, inserted))], "doc_id long, text string")
+    drop = {r.doc_id: r.lines for r in line_dedup.repeated_lines(docs).collect()}
+    assert drop == {i: [1, 2] for i in range(len(lines))}
+
+
 def test_text_scores_equal_plain_counts_and_escapes(docs, texts, nothing):
     rows = {r.doc_id: r for r in text_scores.score_texts(docs, docs.where("doc_id > 4")).collect()}
     counts = Counter(w for text in texts[5:] for w in [*(text or "").encode().lower().split(), b""])
