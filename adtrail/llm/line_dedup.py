@@ -13,7 +13,7 @@ numbers. Lines that are already in one component are not compared again, so
 large groups of near copies need few comparisons. Only DataFrame functions are
 used.
 
-Lines of white space are always kept. Null texts have no lines. Rows with
+Lines of nothing but spaces are always kept. Null texts have no lines. Rows with
 equal id and text are one document: what holds for one holds for all.
 """
 
@@ -27,7 +27,6 @@ from adtrail.llm.components import connected_components, kept
 SHINGLE = 5
 BANDS = 8
 SIMILARITY = 0.8
-STEP = 0x1E3779B97F4A7C15
 
 
 def shingles(line: Column) -> Column:
@@ -48,18 +47,14 @@ def alike(a: Column, b: Column) -> Column:
 def signatures(lines: DataFrame) -> DataFrame:
     """Columns node, copies, bands for each different line (columns node, line).
 
-    A band is a hash of three values: the least and the greatest shingle hash
-    in a random order of its own, and the least in another.
+    A band is a hash of three values. Each random order gives two, its least
+    and its greatest shingle hash.
     """
-    def order(number: int) -> Column:
-        return F.col("hash").bitwiseXOR(F.lit(number * STEP % (1 << 63)).cast("long"))
-
     each = lines.select("node", F.posexplode(shingles(F.col("line"))).alias("at", "shingle")).select("node", "at", F.xxhash64("shingle").alias("hash"))
-    values = [v for band in range(BANDS) for v in (
-        F.min(order(2 * band)).alias(f"least{band}"), F.max(order(2 * band)).alias(f"greatest{band}"), F.min(order(2 * band + 1)).alias(f"other{band}"))]
+    names = [f"{end}{order}" for order in range(3 * BANDS // 2) for end in ("least", "greatest")]
+    values = [(F.min if name.startswith("least") else F.max)(F.xxhash64("hash", F.lit(at // 2))).alias(name) for at, name in enumerate(names)]
     ends = each.groupBy("node").agg(F.sum(F.when(F.col("at") == 0, 1).otherwise(0)).alias("copies"), *values)
-    return ends.select("node", "copies", F.array(*[
-        F.xxhash64(F.lit(band), f"least{band}", f"greatest{band}", f"other{band}") for band in range(BANDS)]).alias("bands"))
+    return ends.select("node", "copies", F.array(*[F.xxhash64(F.lit(band), *names[3 * band:3 * band + 3]) for band in range(BANDS)]).alias("bands"))
 
 
 def lines_of(docs: DataFrame, doc_id: str, text: str) -> DataFrame:

@@ -155,6 +155,14 @@ def test_line_dedup_finds_lines_with_one_character_changed(spark):
     assert drop == {i: [1, 2] for i in range(len(lines))}
 
 
+def test_short_lines_of_least_similarity_share_a_band(spark):
+    # 8 of 10 shingles are common
+    lines = ["".join(random.Random(seed).choices("abcdefghijklmnopqrstuvwxyz", k=14)) for seed in range(2000)]
+    rows = [(2 * i + longer, line if longer else line[:12]) for i, line in enumerate(lines) for longer in (0, 1)]
+    bands = {r.node: set(r.bands) for r in line_dedup.signatures(spark.createDataFrame(rows, "node long, line string")).collect()}
+    assert np.mean([not bands[2 * i].isdisjoint(bands[2 * i + 1]) for i in range(len(lines))]) > 0.985
+
+
 def test_text_scores_equal_plain_counts_and_escapes(docs, texts, nothing):
     rows = {r.doc_id: r for r in text_scores.score_texts(docs, docs.where("doc_id > 4")).collect()}
     counts = Counter(w for text in texts[5:] for w in [*(text or "").encode().lower().split(), b""])
