@@ -24,6 +24,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adtrail.llm.components import kept
+
 DICTIONARY_BYTES = 8192
 LEVEL = 9
 #: zstandard stores inputs of a few bytes as they are, so a fixed lead goes before each window.
@@ -107,37 +109,56 @@ def train_dictionaries(toxic: list[str], ordinary: list[str], lift: float = 10)
     return train(samples[0]), train(samples[1])
 
 
-def calibrate(features: np.ndarray, labels: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
-    """Weights of a logistic regression, by Newton's method."""
+def calibrate(features: np.ndarray, labels: np.ndarray, shares: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
+    """Weights of a logistic regression in which each row counts by its share, by Newton's method."""
     inputs = np.column_stack((features, np.ones(len(features))))
     penalty = ridge * len(inputs) * 0.1 + 0.1
     weights = np.zeros(inputs.shape[1])
     for _ in range(25):
         chance = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
-        slope = inputs.T @ (inputs * (chance * (1 - chance))[:, None]) + penalty * np.eye(len(weights))
-        weights -= np.linalg.solve(slope, inputs.T @ (chance - labels) + penalty * weights)
+        slope = inputs.T @ (inputs * (shares * chance * (1 - chance))[:, None]) + penalty * np.eye(len(weights))
+        weights -= np.linalg.solve(slope, inputs.T @ (shares * (chance - labels)) + penalty * weights)
     return weights
 
 
+def sample_texts(rows: DataFrame, most: dict[int, int]) -> tuple[dict[int, list[str]], dict[int, int]]:
+    """For each label, different texts with the least hashes, at most so many; and the number of rows of each label.
+
+    ``rows`` has the columns text and toxic.
+    """
+    rows = rows.withColumn("hash", F.xxhash64("text"))
+    found = kept(rows.groupBy("toxic", "hash").count())
+    counts = {r["toxic"]: r["n"] for r in found.groupBy("toxic").agg(F.sum("count").alias("n")).collect()}
+    chosen = F.lit(False)
+    for label, size in most.items():
+        last = found.where(F.col("toxic") == label).orderBy("hash").limit(size).agg(F.max("hash")).first()[0]
+        chosen |= (F.col("toxic") == label) & (F.col("hash") <= F.lit(last).cast("long"))
+    texts = sorted((r["hash"], r["text"], r["toxic"]) for r in rows.where(chosen).distinct().collect())
+    return {label: [text for _, text, toxic in texts if toxic == label][:size] for label, size in most.items()}, counts
+
+
 def learn_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic",
                    max_toxic: int = 2000, max_ordinary: int = 4000) -> ToxicityModel:
-    """Fit the model on at most ``max_toxic`` and ``max_ordinary`` labelled texts, chosen by a hash of the text.
+    """Fit the model on at most ``max_toxic`` and ``max_ordinary`` different labelled texts, chosen by a hash of the text.
 
-    Rows without a text or a label are left out. Without examples of both
-    kinds every text gets the same score.
+    In the calibration both kinds weigh as much as they do among all labelled
+    rows, so that scores don't depend on how many were taken of each. Rows
+    without a text or a label are left out. Without examples of both kinds every
+    text gets the same score.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic")).dropna()
 
-    def some(label: int, most: int) -> list[str]:
-        return [r["text"] for r in rows.where(F.col("toxic") == label).orderBy(F.xxhash64("text"), "text").limit(most).select("text").collect()]
-
-    bad, good = some(1, max_toxic), some(0, max_ordinary)
+    texts, counts = sample_texts(rows, {1: max_toxic, 0: max_ordinary})
+    bad, good = texts[1], texts[0]
     dictionaries = train_dictionaries(bad or [""], good or [""])
     saved = SavedBytes(*dictionaries)
     features = np.array([saved.features(text) for text in (bad + good or [""])])
-    labels = np.concatenate((np.ones(len(bad)), np.zeros(max(len(good), 1 - len(bad)))))
+    labels = np.concatenate((np.ones(len(bad)), np.zeros(len(features) - len(bad))))
+    # the shares add up to the number of texts in the sample
+    shares = np.where(labels == 1, counts.get(1, 0) / max(1, len(bad)), counts.get(0, 1) / max(1, len(good)))
+    shares *= len(shares) / shares.sum()
     centre, scale = features.mean(0), features.std(0) + 1e-9
-    return ToxicityModel(*dictionaries, centre, scale, calibrate((features - centre) / scale, labels))
+    return ToxicityModel(*dictionaries, centre, scale, calibrate((features - centre) / scale, labels, shares))
 
 
 def score_texts(texts: Iterable[str], saved: SavedBytes, model: ToxicityModel) -> np.ndarray:

@@ -224,6 +224,22 @@ def test_toxicity_on_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in scored)
 
 
+def test_toxicity_scores_keep_to_the_share_of_toxic_rows(spark):
+    # made-up texts that tell nothing about their labels, of which one in ten is toxic
+    rows = spark.createDataFrame([(prose(seed, 30), int(seed % 10 == 0)) for seed in range(1000)], "text string, toxic int")
+    model = toxicity.learn_toxicity(rows, max_toxic=80, max_ordinary=80)
+    texts, _ = toxicity.sample_texts(rows, {1: 80, 0: 80})
+    toxic, ordinary = (np.mean(toxicity.score_texts(texts[label], toxicity.SavedBytes(model.toxic, model.ordinary), model)) for label in (1, 0))
+    assert 0.1 * toxic + 0.9 * ordinary == pytest.approx(0.1, abs=0.02)
+
+
+def test_toxicity_sample_has_different_texts(spark):
+    rows = spark.createDataFrame([(f"text {i}", i % 2) for i in range(40) for _ in range(9)], "text string, toxic int")
+    texts, counts = toxicity.sample_texts(rows, {1: 15, 0: 100})
+    assert (len(set(texts[1])), len(texts[1]), len(set(texts[0])), len(texts[0])) == (15, 15, 20, 20)
+    assert counts == {0: 180, 1: 180}
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     start = datetime(2024, 1, 1)
     url = "http://Site.example:80/a?y=2&x=1"
