@@ -51,6 +51,7 @@ def load_event_shards(events: DataFrame, target: str, reload: Sequence[str] = ()
     partition overwrite, so a shard loaded twice is replaced, not appended.
     The manifest is appended only after the data is written: a stop in
     between makes the next run reload those shards, which is harmless.
+    Events without a shard are written anew by each run that has any.
     Returns the loaded table.
     """
     spark = events.sparkSession
@@ -62,7 +63,10 @@ def load_event_shards(events: DataFrame, target: str, reload: Sequence[str] = ()
         loaded, "table_suffix", "left_anti").collect()]
     if not suffixes and not loaded.isEmpty():
         return read_loaded_events(spark, target)
-    pending = events.where(F.col("table_suffix").isin(suffixes)) \
+    wanted = F.col("table_suffix").isin([s for s in suffixes if s is not None])
+    if None in suffixes:
+        wanted = F.col("table_suffix").isNull() | wanted
+    pending = events.where(wanted) \
         .withColumn("event_date", utc_date("event_timestamp")) \
         .select(*LOADED_COLUMNS)
     _overwrite_partitions(pending, target, ["table_suffix"])

@@ -155,3 +155,12 @@ def test_shard_load_adds_only_new_days(spark, sf001, tmp_path):
     for _ in range(2):
         loaded = load_event_shards(events, target)
         assert loaded.count() == events.count()
+
+
+def test_shard_load_keeps_events_without_a_shard(spark, sf001):
+    some = read_web_events(spark, sf001).limit(20).cache()
+    events = some.unionByName(some.limit(5).withColumn("table_suffix", F.lit(None).cast("string")))
+    with tempfile.TemporaryDirectory() as target:
+        for _ in range(2):
+            loaded = loads.load_event_shards(events, target)
+            assert (loaded.count(), loaded.where("table_suffix is null").count()) == (25, 5)
