@@ -134,11 +134,27 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     Documents with a null id take part, but give a component its id only if
     none of its documents has one.
     """
-    prints = kept(docs.select(F.col(doc_id).alias("doc_id"), simhash_of(F.col(text), words).alias("fingerprint")))
+    return components_of(docs.select(F.col(doc_id).alias("doc_id"), simhash_of(F.col(text), words).alias("fingerprint")), max_bits).drop("component")
+
+
+def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """One row of each component: the one with the least id, then the least hash of its text. Null ids come last."""
+    found = components_of(docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), simhash_of(F.col(text), words).alias("fingerprint")), max_bits)
+    stays = found.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("stays")).select(
+        F.col("stays.doc_id").alias("_id"), F.col("stays.text_hash").alias("_stays"))
+    rows = docs.withColumn("_hash", F.xxhash64(text))
+    return rows.join(stays, rows[doc_id].eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_stays")), "left_semi").dropDuplicates(
+        [doc_id, "_hash"]).select(docs.columns)
+
+
+def components_of(prints: DataFrame, max_bits: int) -> DataFrame:
+    """The rows (columns doc_id, fingerprint and others) with component, a fingerprint, and component_id, its least id."""
+    prints = kept(prints)
     nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     found = connected_components(near_fingerprints(nodes, max_bits))
     labels = nodes.join(found.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint"))
     least = labels.groupBy("component").agg(F.min("first").alias("component_id"))
-    return prints.join(labels.join(least, "component").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id")
+    return prints.join(labels.join(least, "component").select("fingerprint", "component", "component_id"), "fingerprint").select(
+        *prints.columns, "component", "component_id")

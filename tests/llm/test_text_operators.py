@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from adtrail.llm import (byte_bpe, components, decontamination, language_id, line_dedup, order_minhash, partial_matching, repeated_passages,
                          revisits, simhash_dedup, text_scores, toxicity)
 
@@ -109,6 +110,14 @@ def test_simhash_groups_equal_a_comparison_of_all_pairs(spark, docs, texts, noth
     assert simhash_dedup.near_duplicates(nothing).count() == 0
 
 
+def test_one_document_of_each_group_stays_with_null_and_repeated_ids(spark):
+    a, b, c, d = (prose(seed, 60) for seed in range(400, 404))
+    rows = [(None, a), (None, b), (None, b), (1, c), (1, d), (0, d), (2, c), (3, a), (0, d)]
+    left = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    found = sorted(((r.doc_id, r.text) for r in left.collect()), key=str)
+    assert found == sorted([(None, b), (1, c), (0, d), (3, a)], key=str)
+
+
 def test_decontamination_equals_a_search_at_every_word(spark, docs, texts, nothing):
     words = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     items = [("b", " ".join(prose(2, 120).split()[10:40])), ("a", "12. 34"), ("c", None), ("d", "..."), (None, prose(6, 12)), ("e", "no such words here"), ("b", "漢字")]
