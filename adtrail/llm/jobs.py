@@ -11,11 +11,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtrail.llm import (byte_bpe, decontamination, language_id, line_dedup, order_minhash, repeated_passages, simhash_dedup,
-                         text_scores, toxicity)
+from adtrail.llm import (byte_bpe, decontamination, filter_audit, language_id, line_dedup, order_minhash, repeated_passages, simhash_dedup,
+                         text_scores, token_counts, toxicity)
 from adtrail.sources.tables import table_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -98,3 +99,20 @@ def text_probabilities(spark: SparkSession, tables: str) -> DataFrame:
     docs = read(spark, tables, "documents").select("doc_id", "text")
     held_out = remainder(7) == 2
     return text_scores.score_texts(docs, docs.where(~held_out)).withColumn("held_out", held_out)
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What each filter removes in each language, for every order of the filters."""
+    return filter_audit.filter_interactions(read(spark, tables, "documents"), read(spark, tables, "labels"))
+
+
+def document_lengths(spark: SparkSession, tables: str, folder: str | None = None, limit: int = 4096) -> DataFrame:
+    """Bytes and tokens of each document, and whether it has more tokens than ``limit``.
+
+    The model is read from ``folder``, or from the one that TOKENIZER_DIR names.
+    """
+    docs = read(spark, tables, "documents").select("doc_id", "text")
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL), "rb") as file:
+        count = token_counts.token_counter(docs, file.read())
+    return docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), count("text").alias("n_tokens")).withColumn(
+        "over_limit", F.col("n_tokens") > limit)
