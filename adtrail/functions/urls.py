@@ -49,26 +49,31 @@ def url_decode(s: Column | str) -> Column:
     return F.when(s != F.lit(""), _decode(s))
 
 
-def campaign_tag_pattern(stops: str = DAILY_TAG_STOPS) -> str:
+def utm_pattern(name: str = "utm_campaign", stops: str = DAILY_TAG_STOPS) -> str:
     body = "".join("\\" + ch if ch in "\\]^-[" else ch for ch in stops)
-    return f"utm_campaign=([^{body}]+)"
+    return f"{name}=([^{body}]+)"
 
 
-def utm_campaign(params: Column | str, stops: str = DAILY_TAG_STOPS) -> Column:
-    """Cleaned campaign tag of a url_parameters string.
+def utm_value(params: Column | str, name: str, stops: str = DAILY_TAG_STOPS) -> Column:
+    """Cleaned value of the UTM parameter ``name`` in a URL or url_parameters string.
 
-    The value after the first ``utm_campaign=`` (key case-sensitive, not
+    The value after the first ``<name>=`` (case-sensitive, not
     anchored) up to a stop character is lower-cased; 'nan' means no tag;
     anything else is URL-decoded. Lower-casing comes before decoding, so
     encoded capitals survive.
     """
     # The capture needs at least one character, so regexp_extract's '' can
     # only mean "no match": one regex evaluation per row.
-    captured = F.regexp_extract(_col(params), campaign_tag_pattern(stops), 1)
+    captured = F.regexp_extract(_col(params), utm_pattern(name, stops), 1)
     raw = F.lower(F.nullif(captured, F.lit("")))
     return F.when(raw != F.lit("nan"), _decode(raw))
 
 
+def utm_campaign(params: Column | str, stops: str = DAILY_TAG_STOPS) -> Column:
+    """Cleaned campaign tag of a url_parameters string."""
+    return utm_value(params, "utm_campaign", stops)
+
+
 def page_path(url: Column | str) -> Column:
     """Path of a page URL without host, leading slash, query or fragment."""
     return regex_capture(url, PAGE_PATH_PATTERN)

@@ -17,9 +17,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from adtrail.plans import (ad_facts, ad_quality, ad_reports, approx, attribution, event_reports,
-                           loads, propensity)
+                           loads, orders, propensity)
 from adtrail.session import shared_work_dir
-from adtrail.sources.tables import read_ad_tables, read_web_events
+from adtrail.sources.tables import read_ad_tables, read_web_events, read_web_purchases
 
 
 # --- ad reports ---------------------------------------------------------------------------
@@ -181,6 +181,10 @@ def page_scroll_depth(spark: SparkSession, root: str, threshold: int = 90) -> Da
     return event_reports.page_scroll_depth(read_web_events(spark, root), threshold)
 
 
+def page_transitions(spark: SparkSession, root: str) -> DataFrame:
+    return event_reports.page_transitions(read_web_events(spark, root))
+
+
 def page_path_popularity(spark: SparkSession, root: str) -> DataFrame:
     return event_reports.page_path_popularity(read_web_events(spark, root))
 
@@ -281,6 +285,20 @@ def landing_page_conversion_by_campaign(spark: SparkSession, root: str) -> DataF
                                                            read_web_events(spark, root))
 
 
+# --- orders ---------------------------------------------------------------------------------
+
+def campaign_revenue_vs_ad_value(spark: SparkSession, root: str) -> DataFrame:
+    return orders.campaign_revenue_vs_ad_value(read_ad_tables(spark, root), read_web_purchases(spark, root))
+
+
+def acquisition_cohort_value(spark: SparkSession, root: str) -> DataFrame:
+    return orders.acquisition_cohort_value(read_web_events(spark, root), read_web_purchases(spark, root))
+
+
+def revenue_attribution(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    return orders.revenue_attribution(read_web_events(spark, root), read_web_purchases(spark, root), days)
+
+
 # --- model --------------------------------------------------------------------------------
 
 def session_purchase_propensity(spark: SparkSession, root: str,

@@ -9,9 +9,9 @@ the reports' column rules in DuckDB's dialect.
 AD_MEASURES = ("spend", "impressions", "reach", "clicks", "leads", "value")
 
 
-def tag_sql(col: str = "url_parameters", stops: str = "&#$") -> str:
-    """Campaign tag: capture, lower-case, 'nan' to NULL, then decode once."""
-    pattern = f"utm_campaign=([^{stops}]+)"
+def tag_sql(col: str = "url_parameters", stops: str = "&#$", name: str = "utm_campaign") -> str:
+    """Campaign tag, or another UTM parameter: capture, lower-case, 'nan' to NULL, then decode once."""
+    pattern = f"{name}=([^{stops}]+)"
     raw = (f"(CASE WHEN regexp_matches({col}, '{pattern}') "
            f"THEN lower(regexp_extract({col}, '{pattern}', 1)) END)")
     return f"(CASE WHEN {raw} <> 'nan' THEN url_decode(replace({raw}, '+', ' ')) END)"

@@ -273,6 +273,33 @@ def page_scroll_depth(events: DataFrame, threshold: int = 90) -> DataFrame:
         F.coalesce("landing_sessions", F.lit(0)).cast("bigint").alias("landing_sessions"))
 
 
+def page_transitions(events: DataFrame) -> DataFrame:
+    """How often sessions enter at a page, move from page to page, and leave from a page.
+
+    Sessions without a device or session id are left out. A page without a path is
+    a page of its own, and a view sent again counts once. ``share`` is the part of all
+    entries, or of all that follows views of the same page.
+
+    Repeated views are neighbours in a session's order, so they go without a
+    shuffle of their own.
+    """
+    session = ["user_pseudo_id", SID]
+    views = events.where(F.col("event_name") == "page_view").select(
+        "user_pseudo_id", param_int("event_params", SID).alias(SID), "event_timestamp",
+        page_path(param_string("event_params", "page_location")).alias("page_path")).dropna(subset=session)
+    in_order = Window.partitionBy(*session).orderBy("event_timestamp", F.col("page_path").asc_nulls_last())
+    view, page = F.struct("event_timestamp", "page_path"), F.struct("page_path")
+    distinct = views.withColumn("before", F.lag(view).over(in_order)).where(~view.eqNullSafe(F.col("before")))
+    steps = distinct.select("page_path", F.col("before").isNull().alias("first"), F.lead(page).over(in_order).alias("next"))
+    onward = F.struct(F.when(F.col("next").isNull(), "exit").otherwise("move").alias("kind"), F.col("page_path").alias("from_path"), F.col("next.page_path").alias("to_path"))
+    entry = F.struct(F.lit("entry").alias("kind"), F.lit(None).cast("string").alias("from_path"), F.col("page_path").alias("to_path"))
+    counts = steps.select(F.inline(F.when(F.col("first"), F.array(entry, onward)).otherwise(F.array(onward)))).groupBy(
+        "kind", "from_path", "to_path").agg(F.count("*").alias("transitions"))
+    totals = counts.groupBy((F.col("kind") == "entry").alias("enters"), F.col("from_path").alias("page")).agg(F.sum("transitions").alias("total"))
+    same = (F.col("enters") == (F.col("kind") == "entry")) & F.col("page").eqNullSafe(F.col("from_path"))
+    return counts.join(totals, same).select("kind", "from_path", "to_path", "transitions", (F.col("transitions") / F.col("total")).alias("share"))
+
+
 # --- sessions ----------------------------------------------------------------------------
 
 def session_rows(events: DataFrame) -> DataFrame:
@@ -679,6 +706,22 @@ SELECT event_date, {_PATH_SQL} AS page_path, CAST(COUNT(*) AS BIGINT) AS views,
 FROM e WHERE event_name = 'page_view' GROUP BY 1, 2
 """
 
+PAGE_TRANSITIONS_SQL = f"""
+WITH {_E},
+v AS (SELECT DISTINCT user_pseudo_id, sid, event_timestamp, {_PATH_SQL} AS page_path FROM e
+      WHERE event_name = 'page_view' AND user_pseudo_id IS NOT NULL AND sid IS NOT NULL),
+n AS (SELECT *, row_number() OVER s AS place, count(*) OVER (PARTITION BY user_pseudo_id, sid) AS places,
+             lead(page_path) OVER s AS next_path FROM v
+      WINDOW s AS (PARTITION BY user_pseudo_id, sid ORDER BY event_timestamp, page_path NULLS LAST)),
+t AS (SELECT 'entry' AS kind, NULL AS from_path, page_path AS to_path FROM n WHERE place = 1
+      UNION ALL SELECT 'move', page_path, next_path FROM n WHERE place < places
+      UNION ALL SELECT 'exit', page_path, NULL FROM n WHERE place = places),
+c AS (SELECT kind, from_path, to_path, count(*) AS transitions FROM t GROUP BY ALL)
+SELECT kind, from_path, to_path, transitions,
+       transitions / sum(transitions) OVER (PARTITION BY kind = 'entry', from_path) AS share
+FROM c
+"""
+
 _SESSIONS_SQL = f"""
 {_E},
 ss AS (

@@ -59,6 +59,14 @@ WEB_EVENTS = T.StructType([
     T.StructField("table_suffix", T.StringType()),
 ])
 
+WEB_PURCHASES = T.StructType([
+    T.StructField("transaction_id", T.LongType()),
+    T.StructField("event_timestamp", T.LongType()),
+    T.StructField("user_pseudo_id", T.StringType()),
+    WEB_EVENTS["traffic_source"],
+    T.StructField("purchase_revenue", T.LongType()),
+])
+
 LOADED_WEB_EVENTS = T.StructType(list(WEB_EVENTS.fields) + [T.StructField("event_date", T.DateType())])
 
 SCHEMAS = {
@@ -67,4 +75,5 @@ SCHEMAS = {
     "social_ads_daily": SOCIAL_ADS_DAILY,
     "search_ads_daily": SEARCH_ADS_DAILY,
     "web_events": WEB_EVENTS,
+    "web_purchases": WEB_PURCHASES,
 }

@@ -50,6 +50,11 @@ def read_web_events(spark: SparkSession, root: str) -> DataFrame:
     return read_events_at(spark, table_path(root, "web_events"))
 
 
+def read_web_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """The store's order export; one order can be sent several times."""
+    return read_table(spark, root, "web_purchases")
+
+
 def read_events_at(spark: SparkSession, path: str) -> DataFrame:
     """Events stored at ``path``: one file, or shard folders ``table_suffix=...``."""
     return spark.read.schema(WEB_EVENTS).parquet(path)

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("social_campaigns", "social_adsets", "social_ads_daily", "search_ads_daily",
-          "web_events")
+          "web_events", "web_purchases")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
