@@ -36,34 +36,20 @@ def _position(params: Column, key: str) -> Column:
     return F.array_position(params["key"], F.lit(key)).cast("int")
 
 
-def _slot(params: Column | str, key: str, slot: str, strict: bool) -> Column:
+def _slot(params: Column | str, key: str, slot: str) -> Column:
     params = _col(params)
     pos = _position(params, key)
-    value = F.when(pos > 0, F.element_at(params["value"][slot], pos))
-    if not strict:
-        return value
-    later = F.array_position(F.slice(params["key"], pos + 1, F.size(params)), F.lit(key))
-    repeated = (pos > 0) & (later > 0)
-    return F.when(repeated, F.raise_error(F.lit(f"event parameter {key} repeats"))) \
-        .otherwise(value)
+    return F.when(pos > 0, F.element_at(params["value"][slot], pos))
 
 
-def param_int(params: Column | str, key: str, strict: bool = False) -> Column:
-    """Integer slot of the first parameter entry named ``key``; NULL when absent.
-
-    With ``strict``, an event carrying the key twice fails the query, as a
-    scalar lookup over the list would.
-    """
-    return _slot(params, key, "int_value", strict)
+def param_int(params: Column | str, key: str) -> Column:
+    """Integer slot of the first parameter entry named ``key``; NULL when absent."""
+    return _slot(params, key, "int_value")
 
 
-def param_string(params: Column | str, key: str, strict: bool = False) -> Column:
+def param_string(params: Column | str, key: str) -> Column:
     """String slot of the first parameter entry named ``key``; NULL when absent."""
-    return _slot(params, key, "string_value", strict)
-
-
-def session_id(params: Column | str = "event_params") -> Column:
-    return param_int(params, "ga_session_id")
+    return _slot(params, key, "string_value")
 
 
 def session_key(user: Column | str, sid: Column | str, sep: str = "") -> Column:

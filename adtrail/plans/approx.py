@@ -9,7 +9,7 @@ sample does not depend on row order or partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtrail.functions.events import CONVERSION_EVENTS, param_int, session_key, utc_date
@@ -23,6 +23,8 @@ from adtrail.operators.ordering import top_k
 DEFAULT_RSD = 0.01
 # log2 of the HLL sketch size for page ranking; relative error about 1.04 / 2**(k/2).
 DEFAULT_LG_CONFIG_K = 18
+# The same for a table with very many groups: an error of about 0.8 %.
+GROUP_LG_CONFIG_K = 14
 
 
 def _key():
@@ -38,7 +40,12 @@ def approx_daily_active_devices(events: DataFrame, rsd: float = DEFAULT_RSD) ->
         F.approx_count_distinct("session_key", rsd).cast("double").alias("sessions_estimate"))
 
 
-def approx_channel_conversion(events: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
+def approx_channel_conversion(events: DataFrame, lg_config_k: int = GROUP_LG_CONFIG_K) -> DataFrame:
+    """Estimated distinct sessions per UTC day and channel, overall and at each step.
+
+    The sketches start as short lists, so a group of few sessions costs a few
+    bytes. They are exact until they fill up.
+    """
     rows = events.where(F.col("event_name").isin(*CONVERSION_EVENTS)).select(
         utc_date("event_timestamp").alias("event_date"),
         F.col("traffic_source.source").alias("source"),
@@ -46,15 +53,13 @@ def approx_channel_conversion(events: DataFrame, rsd: float = DEFAULT_RSD) -> Da
         F.col("traffic_source.name").alias("campaign"),
         "event_name", _key().alias("k"))
 
-    def est(pred=None):
-        col = F.col("k") if pred is None else F.when(pred, F.col("k"))
-        return F.approx_count_distinct(col, rsd).cast("double")
+    def estimate(key: Column) -> Column:
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_config_k)), F.lit(0)).cast("double")
 
+    steps = {"cart": "add_to_cart", "checkout": "begin_checkout", "purchase": "purchase"}
     out = rows.groupBy("event_date", "source", "medium", "campaign").agg(
-        est().alias("sessions_estimate"),
-        est(F.col("event_name") == "add_to_cart").alias("cart_estimate"),
-        est(F.col("event_name") == "begin_checkout").alias("checkout_estimate"),
-        est(F.col("event_name") == "purchase").alias("purchase_estimate"))
+        estimate(F.col("k")).alias("sessions_estimate"),
+        *[estimate(F.when(F.col("event_name") == event, F.col("k"))).alias(f"{step}_estimate") for step, event in steps.items()])
     order = [F.col("event_date").desc(), F.col("source").asc_nulls_last(),
              F.col("medium").asc_nulls_last(), F.col("campaign").asc_nulls_last()]
     return top_k(out, order, None)

@@ -391,29 +391,19 @@ def session_duration_daily(events: DataFrame) -> DataFrame:
 
 
 def time_to_purchase(events: DataFrame) -> DataFrame:
-    """Seconds from each purchasing session's first event to its first purchase.
+    """Seconds from each purchasing session's first event to its first purchase, and the events before it.
 
-    The events before the first purchase are counted by joining per-second
-    event counts of each session (pre-aggregated, so repeated timestamps
-    collapse) to the purchasing sessions; AQE splits a skewed session.
+    Few sessions buy, so their first purchases are found first and only their
+    events are aggregated. AQE splits a skewed session.
     """
-    s = session_features(events).where(F.col("purchased") == 1) \
-        .select("user_pseudo_id", SID, "first_ts", "first_purchase_ts")
-    per_ts = session_rows(events).groupBy("user_pseudo_id", SID, "event_timestamp") \
-        .agg(F.count(F.lit(1)).alias("n"))
-    before = (per_ts.join(s.select("user_pseudo_id", SID, "first_purchase_ts"),
-                          ["user_pseudo_id", SID], "inner")
-              .where(F.col("event_timestamp") < F.col("first_purchase_ts"))
-              .groupBy("user_pseudo_id", SID).agg(F.sum("n").alias("events_before")))
-    out = s.join(before, ["user_pseudo_id", SID], "left")
-    seconds = (F.col("first_purchase_ts") - F.col("first_ts")).cast("double") \
-        / F.lit(float(MICROS_PER_SECOND))
-    return out.select("user_pseudo_id", SID,
-                      utc_timestamp("first_ts").alias("first_event"),
-                      utc_timestamp("first_purchase_ts").alias("first_purchase"),
-                      seconds.alias("seconds_to_purchase"),
-                      F.coalesce(F.col("events_before"), F.lit(0)).cast("bigint")
-                      .alias("events_before"))
+    session = ["user_pseudo_id", SID]
+    times = events.select("user_pseudo_id", param_int("event_params", SID).alias(SID), "event_timestamp", "event_name").dropna(subset=session)
+    purchases = times.where(F.col("event_name") == "purchase").groupBy(*session).agg(F.min("event_timestamp").alias("purchased_at"))
+    bought = times.join(purchases, session).groupBy(*session, "purchased_at").agg(
+        F.min("event_timestamp").alias("first_ts"), count_if(F.col("event_timestamp") < F.col("purchased_at")).alias("events_before"))
+    seconds = (F.col("purchased_at") - F.col("first_ts")).cast("double") / F.lit(float(MICROS_PER_SECOND))
+    return bought.select(*session, utc_timestamp("first_ts").alias("first_event"), utc_timestamp("purchased_at").alias("first_purchase"),
+                         seconds.alias("seconds_to_purchase"), "events_before")
 
 
 def new_vs_returning_sessions(events: DataFrame) -> DataFrame:
@@ -444,9 +434,9 @@ def session_key_collisions(events: DataFrame) -> DataFrame:
 def daily_active_devices(events: DataFrame) -> DataFrame:
     """Per UTC day: events, devices, sessions and devices over the trailing seven days.
 
-    The trailing distinct count is exact: each distinct (device, day) pair
-    is credited to the seven days it counts toward, de-duplicated, and
-    counted per day. The work grows with distinct device-days times seven.
+    The trailing distinct count is exact. A device's active days meet in one
+    row, where each is credited to the days it counts toward, up to the device's
+    next active day. So no day gets a device twice, and none has to be removed.
     """
     rows = events.select(utc_date("event_timestamp").alias("event_date"), "user_pseudo_id",
                          session_key_column().alias("session_key"))
@@ -454,13 +444,10 @@ def daily_active_devices(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("user_pseudo_id").alias("devices"),
         F.count_distinct("session_key").alias("sessions"))
-    device_days = rows.where(F.col("user_pseudo_id").isNotNull()) \
-        .select("user_pseudo_id", "event_date").distinct()
-    credited = device_days.select(
-        "user_pseudo_id",
-        F.explode(F.sequence(F.col("event_date"), F.date_add("event_date", 6))).alias("event_date"))
-    trailing = credited.distinct().groupBy("event_date").agg(
-        F.count(F.lit(1)).alias("devices_7d"))
+    active = rows.where(F.col("user_pseudo_id").isNotNull()).groupBy("user_pseudo_id").agg(
+        F.array_sort(F.collect_set("event_date")).alias("days"))
+    until_next = F.transform("days", lambda day, at: F.sequence(day, F.least(F.date_add(day, 6), F.date_sub(F.get("days", at + 1), 1))))
+    trailing = active.select(F.explode(F.flatten(until_next)).alias("event_date")).groupBy("event_date").agg(F.count(F.lit(1)).alias("devices_7d"))
     return daily.join(trailing, "event_date", "left").select(
         "event_date", "events", "devices", "sessions",
         F.coalesce(F.col("devices_7d"), F.lit(0)).alias("devices_7d"))
@@ -504,8 +491,13 @@ def late_event_arrivals(events: DataFrame) -> DataFrame:
 
 
 def duplicate_event_report(events: DataFrame) -> DataFrame:
-    """Per shard: rows, distinct rows, repeated rows and the most copies of one row."""
-    copies = events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("c"))
+    """Per shard: rows, distinct rows, repeated rows and the most copies of one row.
+
+    Rows are told apart by the SHA-256 of their JSON form, NULLs included, so
+    32 bytes of each are shuffled and not the row.
+    """
+    row = F.to_json(F.struct(*events.columns), {"ignoreNullFields": "false"})
+    copies = events.groupBy("table_suffix", F.unhex(F.sha2(row, 256)).alias("digest")).agg(F.count(F.lit(1)).alias("c"))
     return copies.groupBy("table_suffix").agg(
         F.sum("c").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
         F.sum(F.col("c") - 1).alias("repeated_rows"), F.max("c").alias("max_copies"))
@@ -514,38 +506,22 @@ def duplicate_event_report(events: DataFrame) -> DataFrame:
 def event_param_inventory(events: DataFrame) -> DataFrame:
     """Per parameter key: entries, events carrying it, slot use and in-event repeats.
 
-    Each event is reduced within its row to one entry per distinct key with
-    that key's counts (array functions, no shuffle), then summed per key.
-    Events with an empty list contribute one marker row so that their count
-    can be attached to every key row of the small result.
+    Each event's entries are put in order of their keys. An entry whose key
+    differs from the one before it is the event's first with that key, and the
+    next one with the same key is its second, so events are counted without
+    looking through the list again. Events with an empty list give one entry
+    without a place; their number is attached to every row of the small result.
     """
-    params = F.col("event_params")
-
-    def of_key(k):
-        return F.filter(params, lambda p: p["key"].eqNullSafe(k))
-
-    per_key = F.transform(F.array_distinct(F.transform(params, lambda p: p["key"])), lambda k: F.struct(
-        k.alias("key"),
-        F.size(of_key(k)).alias("entries"),
-        F.size(F.filter(of_key(k), lambda p: p["value"]["string_value"].isNotNull())).alias("s"),
-        F.size(F.filter(of_key(k), lambda p: p["value"]["int_value"].isNotNull())).alias("i"),
-        F.size(F.filter(of_key(k), lambda p: p["value"]["string_value"].isNull()
-                        & p["value"]["int_value"].isNull())).alias("b"),
-        F.lit(False).alias("marker")))
-    marker = F.array(F.struct(
-        F.lit(None).cast("string").alias("key"), F.lit(0).alias("entries"), F.lit(0).alias("s"),
-        F.lit(0).alias("i"), F.lit(0).alias("b"), F.lit(True).alias("marker")))
-    entries = events.select(F.explode(F.when(F.size(params) == 0, marker).otherwise(per_key))
-                            .alias("e")).select("e.*")
-    grouped = entries.groupBy("marker", "key").agg(
-        F.sum("entries").cast("bigint").alias("entries"),
-        F.count(F.lit(1)).alias("events_with_key"),
-        F.sum("s").cast("bigint").alias("string_slot"),
-        F.sum("i").cast("bigint").alias("int_slot"),
-        F.sum("b").cast("bigint").alias("both_null"),
-        count_if(F.col("entries") >= 2).alias("events_with_repeat"))
-    empty = F.sum(F.when(F.col("marker"), F.col("events_with_key")).otherwise(F.lit(0))) \
-        .over(Window.partitionBy())
+    entries = events.select(F.sort_array("event_params").alias("sorted")).select(F.col("sorted.key").alias("keys"), F.posexplode_outer("sorted").alias("at", "entry"))
+
+    def key_before(steps: int) -> Column:
+        return F.get("keys", F.col("at") - steps).eqNullSafe(F.col("entry.key")) & (F.col("at") >= steps)
+
+    text, number = F.col("entry.value.string_value"), F.col("entry.value.int_value")
+    grouped = entries.groupBy(F.col("at").isNull().alias("marker"), F.col("entry.key").alias("key")).agg(
+        F.count(F.lit(1)).alias("entries"), count_if(~key_before(1)).alias("events_with_key"), F.count(text).alias("string_slot"), F.count(number).alias("int_slot"),
+        count_if(text.isNull() & number.isNull()).alias("both_null"), count_if(key_before(1) & ~key_before(2)).alias("events_with_repeat"))
+    empty = F.sum(F.when(F.col("marker"), F.col("entries")).otherwise(F.lit(0))).over(Window.partitionBy())
     return (grouped.withColumn("empty_param_events", empty.cast("bigint"))
             .where(~F.col("marker"))
             .select("key", "entries", "events_with_key", "string_slot", "int_slot", "both_null",

@@ -26,7 +26,7 @@ LOADED_COLUMNS = [f.name for f in LOADED_WEB_EVENTS.fields]
 MANIFEST = "_loaded_shards"
 
 
-def _read_optional(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_optional(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The table at ``path``, or an empty one with ``schema`` when nothing is there yet."""
     try:
         return spark.read.schema(schema).parquet(path)
@@ -56,7 +56,7 @@ def load_event_shards(events: DataFrame, target: str, reload: Sequence[str] = ()
     """
     spark = events.sparkSession
     manifest_path = f"{target.rstrip('/')}/{MANIFEST}"
-    loaded = _read_optional(spark, manifest_path, "table_suffix string, loaded_at timestamp") \
+    loaded = read_optional(spark, manifest_path, "table_suffix string, loaded_at timestamp") \
         .select("table_suffix").where(~F.col("table_suffix").isin(*reload)).distinct()
     # one value a day: as a literal list it prunes the folders that are loaded already
     suffixes = [r["table_suffix"] for r in events.select("table_suffix").distinct().join(
@@ -110,7 +110,7 @@ def restate_ad_facts(facts: DataFrame, target: str, delivery: int) -> DataFrame:
     """
     spark = facts.sparkSession
     rows = facts.withColumn("delivery", F.lit(delivery).cast("int"))
-    newer = _read_optional(spark, target, rows.schema).where(F.col("delivery") > delivery).select(
+    newer = read_optional(spark, target, rows.schema).where(F.col("delivery") > delivery).select(
         *[F.col(c).alias(f"__{c}") for c in SLICE]).distinct()
     same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in SLICE]
     _overwrite_partitions(rows.join(newer, same, "left_anti"), target, SLICE)
@@ -122,10 +122,12 @@ def restate_ad_facts(facts: DataFrame, target: str, delivery: int) -> DataFrame:
 def write_validated_facts(checked: DataFrame, target: str) -> DataFrame:
     """Write checked ad facts apart: passing rows to ``quarantined=false``, the others to ``quarantined=true``.
 
-    Both folders are written in one pass and are tables of their own.
-    Returns all rows, read back.
+    Each folder is a table of its own and is replaced whole, also when no row
+    belongs there any more. Returns all rows, read back.
     """
-    _overwrite_partitions(checked, target, ["quarantined"])
+    for quarantined in (False, True):
+        (checked.where(F.col("quarantined") == quarantined).drop("quarantined")
+         .write.mode("overwrite").parquet(f"{target.rstrip('/')}/quarantined={str(quarantined).lower()}"))
     return checked.sparkSession.read.schema(checked.schema).parquet(target).select(*checked.columns)
 
 

@@ -3,9 +3,11 @@
 Features are per-session aggregates (engaged events, engagement time,
 non-purchase event count) plus the device, traffic source and medium and
 the landing path of the session's first event. A Spark ML pipeline
-(indexing, one-hot encoding, logistic regression) is fitted on sessions
+(feature hashing, logistic regression) is fitted on sessions
 that start before the cut-off and applied to sessions from the cut-off on.
-Training and scoring are distributed; the fitted model is saved.
+Training and scoring are distributed; the fitted model is saved. Categories are
+hashed to a vector of fixed width, so no list of them is kept, however many
+landing pages a site has.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ import datetime as dt
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,16 +48,13 @@ def propensity_features(events: DataFrame) -> DataFrame:
         F.col("purchased").cast("double").alias("label"))
 
 
-def propensity_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep",
-                              stringOrderType="frequencyDesc") for c in CATEGORICAL]
-    encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
-                            outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[*NUMERIC, *[f"{c}_vec" for c in CATEGORICAL]],
-                                outputCol="features")
+def propensity_pipeline(reg_param: float = 0.01, max_iter: int = 50, width: int = 1 << 13) -> Pipeline:
+    """``width`` is the number of places that categories are hashed to."""
+    hasher = FeatureHasher(inputCols=list(CATEGORICAL), outputCol="categories", numFeatures=width)
+    assembler = VectorAssembler(inputCols=[*NUMERIC, "categories"], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
                             maxIter=max_iter, standardization=True)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    return Pipeline(stages=[hasher, assembler, lr])
 
 
 def _cutoff_micros(cutoff: dt.datetime) -> int:

@@ -89,15 +89,15 @@ def stream_funnel_extract(spark: SparkSession, landing: str, target: str, checkp
 
 # --- result tables kept current (see adtrail.streaming.partials) -------------------------------
 
-def _keep_current(stream: DataFrame, reduce, merge, day: str, target: str, checkpoint: str,
+def _keep_current(stream: DataFrame, reduce, combine, finish, day: str, target: str, checkpoint: str,
                   trigger: dict | None) -> None:
-    """Reduce each batch to partial results and merge the days it touched into ``target``.
+    """Reduce each batch to partial results, combine them with earlier ones and finish the days it touched in ``target``.
 
     The partial results are part of the stream's progress, so they live in its
     checkpoint folder: starting afresh without it starts from nothing.
     """
     def update(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(reduce(batch), batch_id, f"{checkpoint.rstrip('/')}/partials", target, day, merge)
+        merge_batch(reduce(batch), batch_id, f"{checkpoint.rstrip('/')}/partials", target, day, combine, finish)
 
     _run(stream.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint), trigger)
 
@@ -116,6 +116,10 @@ def channel_sessions(events: DataFrame) -> DataFrame:
         *[any_flag(F.col("event_name") == event).alias(step) for step, event in STEPS.items()])
 
 
+def combined_channel_sessions(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*CHANNEL, "session_key").agg(*[F.max(step).alias(step) for step in STEPS])
+
+
 def channel_rates(parts: DataFrame) -> DataFrame:
     counts = session_step_counts(parts, CHANNEL, "session_key", {s: F.col(s) == 1 for s in STEPS})
     return counts.select(*CHANNEL, F.col("sessions").alias("user_sessions_count"),
@@ -127,7 +131,7 @@ def stream_channel_conversion(spark: SparkSession, landing: str, target: str, ch
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the daily channel conversion table current as event files land, in any order."""
     _keep_current(read_event_stream(spark, landing, max_files_per_trigger), channel_sessions,
-                  channel_rates, "event_date", target, checkpoint, trigger)
+                  combined_channel_sessions, channel_rates, "event_date", target, checkpoint, trigger)
     schema = ("event_date date, source string, medium string, campaign string, "
               "user_sessions_count bigint, visit_to_cart double, visit_to_checkout double, "
               "visit_to_purchase double")
@@ -144,9 +148,9 @@ def stream_daily_campaign_kpis(spark: SparkSession, social_landing: str, search_
     measures = ("spend", "impressions", "clicks", "value")
 
     def sums(facts: DataFrame) -> DataFrame:
-        return facts.groupBy("ad_date", "utm_campaign").agg(*[F.sum(c).alias(c) for c in measures])
+        return facts.groupBy("ad_date", "utm_campaign").agg(*[F.sum(c).cast("bigint").alias(c) for c in measures])
 
-    _keep_current(stacked_facts(ads), sums, lambda parts: ad_reports.kpi_rollup(parts, ["ad_date", "utm_campaign"]),
+    _keep_current(stacked_facts(ads), sums, sums, lambda parts: ad_reports.kpi_rollup(parts, ["ad_date", "utm_campaign"]),
                   "ad_date", target, checkpoint, trigger)
     schema = ("ad_date date, utm_campaign string, total_spend bigint, total_impressions bigint, "
               "total_clicks bigint, total_value bigint, ctr decimal(38,2), cpc decimal(38,2), "
@@ -177,12 +181,17 @@ def session_parts(events: DataFrame) -> DataFrame:
     ).withColumn("session_day", F.when(sid.between(0, LAST_START), F.floor(sid / 86_400).cast("int")).otherwise(-1))
 
 
-def merged_sessions(parts: DataFrame) -> DataFrame:
+def combined_sessions(parts: DataFrame) -> DataFrame:
     totals = ("events", "is_engaged_count", "activity_time_msec")
     return parts.groupBy("session_day", "user_pseudo_id", SID).agg(
-        *[F.sum(c).alias(c) for c in totals], F.max("purchased").alias("purchased"),
-        utc_timestamp(F.min("first_ts")).alias("first_event"), utc_timestamp(F.max("last_ts")).alias("last_event"),
-        F.min("start")["page_location"].alias("landing_page"))
+        *[F.sum(c).alias(c) for c in totals], F.max("purchased").alias("purchased"), F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"), F.min("start").alias("start")).select(*parts.columns)
+
+
+def finished_sessions(parts: DataFrame) -> DataFrame:
+    return parts.select("session_day", "user_pseudo_id", SID, "events", "is_engaged_count", "activity_time_msec", "purchased",
+                        utc_timestamp("first_ts").alias("first_event"), utc_timestamp("last_ts").alias("last_event"),
+                        F.col("start.page_location").alias("landing_page"))
 
 
 def stream_session_summary(spark: SparkSession, landing: str, target: str, checkpoint: str,
@@ -190,7 +199,7 @@ def stream_session_summary(spark: SparkSession, landing: str, target: str, check
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep one summary row per session current as event files land, in any order."""
     _keep_current(read_event_stream(spark, landing, max_files_per_trigger), session_parts,
-                  merged_sessions, "session_day", target, checkpoint, trigger)
+                  combined_sessions, finished_sessions, "session_day", target, checkpoint, trigger)
     schema = ("user_pseudo_id string, ga_session_id bigint, events bigint, "
               "is_engaged_count bigint, activity_time_msec bigint, purchased int, "
               "first_event timestamp, last_event timestamp, landing_page string, "

@@ -84,6 +84,14 @@ def test_validated_facts_are_written_apart(spark, tmp_path):
     assert all(part.count() for part in apart)
 
 
+def test_validating_mended_facts_again_leaves_each_row_once(spark, tmp_path):
+    checked = jobs.ad_fact_validation(spark, data_dir("sf0.001"), str(tmp_path / "first"))
+    mended = checked.withColumn("quarantined", F.lit(False))
+    for rows in (checked, mended):
+        found = loads.write_validated_facts(rows, str(tmp_path / "facts"))
+        assert found.exceptAll(rows).count() == rows.exceptAll(found).count() == 0
+
+
 def test_command_line_parameters():
     assert options(jobs.channel_conversion_daily, ["limit=all"]) == {"limit": None}
     assert options(jobs.landing_page_conversion, ["start=20210101", "end=all", "top=3"]) == {"start": "20210101", "end": None, "top": 3}

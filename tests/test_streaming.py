@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from adtrail.plans import event_reports
 from adtrail.sources.tables import read_web_events
 from adtrail.streaming import jobs as streams
+from adtrail.streaming.partials import merge_batch
 
 
 def same_rows(a, b):
@@ -47,9 +48,29 @@ def test_streams_in_any_order_with_a_replayed_batch(spark, sf001, tmp_path):
         target, checkpoint = str(tmp_path / name), str(tmp_path / f"{name}-progress")
         same_rows(stream(spark, landing, target, checkpoint, max_files_per_trigger=1), expected)
         forget_last_batch(checkpoint)
-        # a stop while the result was being replaced can leave nothing of a day
-        batch = max(Path(checkpoint, "partials").glob("batch=*"), key=lambda p: int(p.name.split("=")[1]))
-        day = Path(target, next(batch.glob("*_da*=*")).name)
-        for file in day.iterdir():
+        # a stop while the result was being replaced can leave nothing of a day that the batch touched
+        merged = str(Path(checkpoint, "partials", "merged"))
+        day, = [c for c in spark.read.parquet(merged).columns if c.endswith(("_date", "_day"))]
+        touched = spark.read.parquet(merged).orderBy(F.desc("batch")).first()[day]
+        for file in Path(target, f"{day}={touched}").iterdir():
             os.remove(file)
         same_rows(stream(spark, landing, target, checkpoint, max_files_per_trigger=1), expected)
+
+
+def test_many_batches_leave_two_versions_of_a_day(spark, tmp_path):
+    folder, target = str(tmp_path / "partials"), str(tmp_path / "result")
+
+    def sums(parts):
+        return parts.groupBy("day", "tag").agg(F.sum("n").alias("n"))
+
+    def batch(number, rows):
+        merge_batch(spark.createDataFrame(rows, "day int, tag string, n long"), number, folder, target, "day", sums, sums)
+
+    for number in range(9):
+        batch(number, [(1, "a", 1), (None, "a", 2)] if number < 8 else [(2, "b", 5), (1, "a", 1)])
+    # the last batch again, as after a stop, and an empty one
+    batch(8, [(2, "b", 5), (1, "a", 1)])
+    batch(9, [])
+    assert {tuple(r) for r in spark.read.schema("day int, tag string, n long").parquet(target).select("day", "tag", "n").collect()} == {(1, "a", 9), (None, "a", 16), (2, "b", 5)}
+    assert {day.name: len(list(day.glob("side=*"))) for day in Path(folder, "merged").glob("day=*")} == {
+        "day=1": 2, "day=__HIVE_DEFAULT_PARTITION__": 2, "day=2": 1}
