@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from adtrail.session import shared_work_dir
 
 EDGES_PER_TASK = 100_000
+#: Most keys that are sent to all tasks.
+SHARED_KEYS = 1_000_000
 
 
 def kept(df: DataFrame) -> DataFrame:
@@ -19,6 +21,16 @@ def kept(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def rows_of(df: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """The rows of ``df`` whose column ``name``, a number, is among the different ``keys``.
+
+    A few keys go to all tasks, so that long rows need not be shuffled to find
+    them. More than SHARED_KEYS are joined as Spark sees fit.
+    """
+    keys = kept(keys)
+    return df.join(F.broadcast(keys) if keys.count() <= SHARED_KEYS else keys, name, "left_semi")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Columns node, component: the least node that can be reached over the edges (columns a, b).
 

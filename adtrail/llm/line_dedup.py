@@ -4,6 +4,8 @@ Lines are compared as sets of character shingles: the ``SHINGLE`` characters
 from every character on, or the whole line if it is shorter. The least and the greatest shingle
 hash in several random orders are the line's signature, cut into bands. Lines that agree in a band are compared by the exact Jaccard
 similarity of their shingles, and those of ``SIMILARITY`` or more are linked.
+Before their texts are fetched, lines whose signatures agree in less than half of
+all values are told apart: of pairs of just that similarity, three in 10,000.
 Of each component of linked lines the first in document and line order stays.
 
 Equal lines are one node from the start, known by a 64-bit hash: among ten
@@ -19,10 +21,12 @@ equal id and text are one document: what holds for one holds for all.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtrail.llm.components import connected_components, kept
+from adtrail.llm.components import connected_components, kept, rows_of
 
 SHINGLE = 5
 BANDS = 8
@@ -45,16 +49,24 @@ def alike(a: Column, b: Column) -> Column:
 
 
 def signatures(lines: DataFrame) -> DataFrame:
-    """Columns node, copies, bands for each different line (columns node, line).
+    """Columns node, copies, bands, marks for each different line (columns node, line).
 
     A band is a hash of three values. Each random order gives two, its least
-    and its greatest shingle hash.
+    and its greatest shingle hash. ``marks`` has a byte of each value.
     """
     each = lines.select("node", F.posexplode(shingles(F.col("line"))).alias("at", "shingle")).select("node", "at", F.xxhash64("shingle").alias("hash"))
     names = [f"{end}{order}" for order in range(3 * BANDS // 2) for end in ("least", "greatest")]
     values = [(F.min if name.startswith("least") else F.max)(F.xxhash64("hash", F.lit(at // 2))).alias(name) for at, name in enumerate(names)]
     ends = each.groupBy("node").agg(F.sum(F.when(F.col("at") == 0, 1).otherwise(0)).alias("copies"), *values)
-    return ends.select("node", "copies", F.array(*[F.xxhash64(F.lit(band), *names[3 * band:3 * band + 3]) for band in range(BANDS)]).alias("bands"))
+    marks = [reduce(Column.bitwiseOR, [F.shiftleft(F.col(name).bitwiseAND(255), 8 * at) for at, name in enumerate(names[start:start + 8])]) for start in range(0, len(names), 8)]
+    return ends.select("node", "copies", F.array(*[F.xxhash64(F.lit(band), *names[3 * band:3 * band + 3]) for band in range(BANDS)]).alias("bands"), F.array(*marks).alias("marks"))
+
+
+def promising(x: Column, y: Column) -> Column:
+    """Whether two lines' marks agree in half of the values or more."""
+    same = [F.when(F.shiftrightunsigned(F.get(x, i).bitwiseXOR(F.get(y, i)), 8 * at).bitwiseAND(255) == 0, 1).otherwise(0)
+            for i in range(3 * BANDS // 8) for at in range(8)]
+    return sum(same[1:], same[0]) >= len(same) // 2
 
 
 def lines_of(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -64,7 +76,7 @@ def lines_of(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 
 def similar_lines(distinct: DataFrame, lines: DataFrame) -> DataFrame:
-    """Columns node, component for those distinct lines (columns node, copies, bands) that resemble another.
+    """Columns node, component for those distinct lines (columns node, copies, bands, marks) that resemble another.
 
     ``lines`` has the text of each node, more than once if it is repeated.
     """
@@ -73,7 +85,7 @@ def similar_lines(distinct: DataFrame, lines: DataFrame) -> DataFrame:
     shared = grouped.groupBy("band").agg(F.count("*").alias("size"), F.max_by("node", F.struct("copies", "node")).alias("top")).where("size > 1")
     turn = F.when(F.col("node") == F.col("top"), 0).otherwise(1 + F.pmod(F.xxhash64("node"), "size"))
     members = kept(grouped.join(shared, "band").select("band", "node", turn.alias("turn"), F.col("node").alias("component")))
-    texts = kept(lines.join(members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]).select("node", "line"))
+    marks = {name: distinct.select(F.col("node").alias(name), F.col("marks").alias(f"marks_{name}")) for name in "ab"}
     found = spark.createDataFrame([], "node long, component long")
     until, step = 1, 64
     while not members.isEmpty():
@@ -81,6 +93,9 @@ def similar_lines(distinct: DataFrame, lines: DataFrame) -> DataFrame:
         later = (F.col("turn") > F.col("hub_turn")) | ((F.col("turn") == F.col("hub_turn")) & (F.col("node") > F.col("hub")))
         pairs = members.join(hubs, "band").where(later & (F.col("component") != F.col("hub_component"))).select(
             F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+        pairs = kept(pairs.join(marks["a"], "a").join(marks["b"], "b").where(promising(F.col("marks_a"), F.col("marks_b"))).select("a", "b"))
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        texts = rows_of(lines, wanted, "node").dropDuplicates(["node"])
         both = pairs.join(texts.select(F.col("node").alias("a"), F.col("line").alias("x")), "a").join(texts.select(F.col("node").alias("b"), F.col("line").alias("y")), "b")
         near = both.where(alike(F.col("x"), F.col("y"))).select("a", "b")
         found = connected_components(near.unionByName(found.select(F.col("node").alias("a"), F.col("component").alias("b"))))
@@ -112,7 +127,8 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
 def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The same rows and columns, with the repeated lines taken out of the text."""
-    drop = repeated_lines(docs, doc_id, text).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("lines").alias("_lines"))
-    joined = docs.join(drop, docs[doc_id].eqNullSafe(F.col("_id")) & (F.xxhash64(docs[text]) == F.col("_hash")), "left")
-    rest = F.array_join(F.filter(F.split(docs[text], "\n"), lambda line, at: ~F.array_contains(F.col("_lines"), at)), "\n")
-    return joined.select(*[F.when(F.col("_lines").isNull(), docs[text]).otherwise(rest).alias(text) if name == text else docs[name] for name in docs.columns])
+    drop = repeated_lines(docs, doc_id, text)
+    same = docs[doc_id].eqNullSafe(drop["doc_id"]) & (F.xxhash64(docs[text]) == drop["text_hash"])
+    rest = F.array_join(F.filter(F.split(docs[text], "\n"), lambda line, at: ~F.array_contains(drop["lines"], at)), "\n")
+    return docs.join(drop, same, "left").select(*[
+        F.when(drop["lines"].isNull(), docs[text]).otherwise(rest).alias(text) if name == text else docs[name] for name in docs.columns])

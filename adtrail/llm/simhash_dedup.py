@@ -142,10 +142,10 @@ def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """One row of each component: the one with the least id, then the least hash of its text. Null ids come last."""
     found = components_of(docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), simhash_of(F.col(text), words).alias("fingerprint")), max_bits)
     stays = found.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("stays")).select(
-        F.col("stays.doc_id").alias("_id"), F.col("stays.text_hash").alias("_stays"))
-    rows = docs.withColumn("_hash", F.xxhash64(text))
-    return rows.join(stays, rows[doc_id].eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_stays")), "left_semi").dropDuplicates(
-        [doc_id, "_hash"]).select(docs.columns)
+        F.col("stays.doc_id").alias("stays_id"), F.col("stays.text_hash").alias("stays_hash"))
+    # whole rows in one column can't clash with the others
+    rows = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("hash"))
+    return rows.join(stays, F.col("id").eqNullSafe(F.col("stays_id")) & (F.col("hash") == F.col("stays_hash")), "left_semi").dropDuplicates(["id", "hash"]).select("row.*")
 
 
 def components_of(prints: DataFrame, max_bits: int) -> DataFrame:

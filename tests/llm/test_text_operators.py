@@ -154,6 +154,30 @@ def test_line_dedup_keeps_one_line_of_each_component(spark, nothing):
     assert line_dedup.repeated_lines(nothing).count() == 0
 
 
+def test_line_dedup_equals_the_exact_similarity_of_all_lines(spark):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet")).select("doc_id", "text")
+    rows = sorted((r.doc_id, at, line) for r in docs.collect() for at, line in enumerate((r.text or "").split("\n")) if line.strip(" "))
+    sets = [frozenset(line[i:i + 5] for i in range(max(1, len(line) - 4))) for _, _, line in rows]
+    group = list(range(len(rows)))
+
+    def first(i):
+        while group[i] != i:
+            i = group[i]
+        return i
+
+    for i, a in enumerate(sets):
+        for j in range(i):
+            b = sets[j]
+            if min(len(a), len(b)) * 5 >= max(len(a), len(b)) * 4 and first(i) != first(j):
+                common = len(a & b)
+                if common * 5 >= (len(a) + len(b) - common) * 4:
+                    low, high = sorted((first(i), first(j)))
+                    group[high] = low
+    expected = {(doc, at) for i, (doc, at, _) in enumerate(rows) if first(i) != i}
+    found = {(r.doc_id, at) for r in line_dedup.repeated_lines(docs).collect() for at in r.lines}
+    assert len(expected) > 100 and found == expected
+
+
 def test_line_dedup_finds_lines_with_one_character_changed(spark):
     # made-up lines, with and without spaces
     lines = [prose(seed, 40)[:60 + seed % 60] for seed in range(300, 340)] + [prose(seed, 40).replace(" ", "")[:60 + seed % 60] for seed in range(340, 380)]
