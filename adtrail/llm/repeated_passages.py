@@ -33,7 +33,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtrail.llm.components import kept
+from adtrail.llm.components import kept, rows_of
 
 LENGTH = 400
 GRAM = 200
@@ -160,7 +160,7 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     unlike = live.where(~F.col("alike")).groupBy("gram", "around").agg(
         F.count("*").cast("int").alias("copies"), F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "at")).alias("first"))
-    wanted = unlike.groupBy("first.doc_id", "first.text_hash").agg(F.collect_list(F.struct("gram", "around", "copies", F.col("first.at").alias("at"))).alias("wanted"))
+    wanted = kept(unlike.groupBy("first.doc_id", "first.text_hash").agg(F.collect_list(F.struct("gram", "around", "copies", F.col("first.at").alias("at"))).alias("wanted")))
     same = [F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")), F.col("d.text_hash") == F.col("w.text_hash")]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,7 +171,8 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                 yield pa.RecordBatch.from_arrays([*places[:3], pa.array([data[max(0, i - REACH):i][::-1] for i in at], pa.binary()),
                                                   pa.array([data[i:i + LENGTH] for i in at], pa.binary())], ["gram", "around", "copies", "before", "after"])
 
-    suffixes = texts.alias("d").join(wanted.alias("w"), same).select("d.text", "w.wanted").mapInArrow(
+    sources = rows_of(texts, wanted.select("text_hash").distinct(), "text_hash")
+    suffixes = sources.alias("d").join(wanted.alias("w"), same).select("d.text", "w.wanted").mapInArrow(
         cut, "gram long, around long, copies int, before binary, after binary").dropDuplicates(["gram", "around"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
