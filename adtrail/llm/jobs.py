@@ -55,8 +55,8 @@ def token_ids(spark: SparkSession, tables: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, tables: str, threshold: float = 0.3) -> DataFrame:
     """Toxicity of each document, learnt from three quarters of the labels."""
     docs = read(spark, tables, "documents").select("doc_id", "text", (remainder(4) == 2).alias("held_out"))
-    labelled = docs.where(~F.col("held_out")).join(read(spark, tables, "labels").select("doc_id", "toxic"), "doc_id")
-    scored = docs.select("doc_id", "held_out", toxicity.toxicity_of(toxicity.learn_toxicity(labelled))("text").alias("score"))
+    model = toxicity.learn_toxicity(docs.where(~F.col("held_out")), read(spark, tables, "labels"))
+    scored = docs.select("doc_id", "held_out", toxicity.toxicity_of(model)("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 

@@ -24,7 +24,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtrail.llm.components import kept
+from adtrail.llm.components import kept, rows_of
 
 DICTIONARY_BYTES = 8192
 LEVEL = 9
@@ -81,11 +81,13 @@ def grams(window: bytes) -> set[bytes]:
     return {window[i:i + GRAM] for i in range(len(window) - GRAM + 1)}
 
 
-def train_dictionaries(toxic: list[str], ordinary: list[str], lift: float = 10) -> tuple[bytes, bytes]:
+def train_dictionaries(toxic: list[str], ordinary: list[str], lift: float = 10, max_copies: int = 100, max_windows: int = 200_000) -> tuple[bytes, bytes]:
     """Dictionaries trained on telling windows of toxic texts, and on the windows of ordinary texts without them.
 
     Most words of a toxic text are ordinary. A window is telling if it holds a
-    run of bytes that is ``lift`` times as frequent in toxic texts.
+    run of bytes that is ``lift`` times as frequent in toxic texts. An ordinary
+    window counts at most ``max_copies`` times, and each dictionary is trained on
+    at most ``max_windows`` windows, chosen at random.
     """
     words = [Counter(w for text in texts for w in set(windows(text))) for texts in (toxic, ordinary)]
     runs = [Counter() for _ in words]
@@ -96,11 +98,11 @@ def train_dictionaries(toxic: list[str], ordinary: list[str], lift: float = 10)
     enough = max(3, len(toxic) / 400)
     telling = {gram for gram, n in runs[0].items() if n >= enough and n / len(toxic) >= lift * (runs[1][gram] + 1) / len(ordinary)}
     samples = ([w for w, n in words[0].items() if not telling.isdisjoint(grams(w)) for _ in range(n)],
-               [w for w, n in words[1].items() if telling.isdisjoint(grams(w)) for _ in range(min(n, 100))])
+               [w for w, n in words[1].items() if telling.isdisjoint(grams(w)) for _ in range(min(n, max_copies))])
 
     def train(sample: list[bytes]) -> bytes:
         random.Random(0).shuffle(sample)
-        joined = [b"".join(sample[i:i + 8]) for i in range(0, min(len(sample), 200_000), 8)]
+        joined = [b"".join(sample[i:i + 8]) for i in range(0, min(len(sample), max_windows), 8)]
         try:
             return zstandard.train_dictionary(DICTIONARY_BYTES, joined).as_bytes()
         except zstandard.ZstdError:  # too few samples to choose from: they are the dictionary
@@ -121,44 +123,47 @@ def calibrate(features: np.ndarray, labels: np.ndarray, shares: np.ndarray, ridg
     return weights
 
 
-def sample_texts(rows: DataFrame, most: dict[int, int]) -> tuple[dict[int, list[str]], dict[int, int]]:
+def sample_texts(docs: DataFrame, labels: DataFrame, most: dict[int, int]) -> tuple[dict[int, list[str]], dict[int, int]]:
     """For each label, different texts with the least hashes, at most so many; and the number of rows of each label.
 
-    ``rows`` has the columns text and toxic.
+    ``docs`` has the columns id, text and ``labels`` the columns id, toxic. Only
+    hashes are joined and counted; the texts of those chosen are fetched at the end.
     """
-    rows = rows.withColumn("hash", F.xxhash64("text"))
-    found = kept(rows.groupBy("toxic", "hash").count())
+    hashed = docs.select("id", F.xxhash64("text").alias("hash"), "text").where(F.col("text").isNotNull())
+    found = kept(hashed.select("id", "hash").join(labels.dropna(), "id").groupBy("toxic", "hash").count())
     counts = {r["toxic"]: r["n"] for r in found.groupBy("toxic").agg(F.sum("count").alias("n")).collect()}
-    chosen = F.lit(False)
-    for label, size in most.items():
-        last = found.where(F.col("toxic") == label).orderBy("hash").limit(size).agg(F.max("hash")).first()[0]
-        chosen |= (F.col("toxic") == label) & (F.col("hash") <= F.lit(last).cast("long"))
-    texts = sorted((r["hash"], r["text"], r["toxic"]) for r in rows.where(chosen).distinct().collect())
-    return {label: [text for _, text, toxic in texts if toxic == label][:size] for label, size in most.items()}, counts
+    chosen = {label: [r["hash"] for r in found.where(F.col("toxic") == label).orderBy("hash").limit(size).collect()] for label, size in most.items()}
+    hashes = docs.sparkSession.createDataFrame([(h,) for h in {h for found in chosen.values() for h in found}], "hash long")
+    texts = {r["hash"]: r["text"] for r in rows_of(hashed, hashes, "hash").select("hash", "text").dropDuplicates(["hash"]).collect()}
+    return {label: [texts[h] for h in found] for label, found in chosen.items()}, counts
 
 
-def learn_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic",
+def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic",
                    max_toxic: int = 2000, max_ordinary: int = 4000) -> ToxicityModel:
     """Fit the model on at most ``max_toxic`` and ``max_ordinary`` different labelled texts, chosen by a hash of the text.
 
-    In the calibration both kinds weigh as much as they do among all labelled
-    rows, so that scores don't depend on how many were taken of each. Rows
-    without a text or a label are left out. Without examples of both kinds every
-    text gets the same score.
+    ``labels`` has the columns ``doc_id`` and ``toxic``. In the calibration both
+    kinds weigh as much as they do among all labelled rows, so that scores don't
+    depend on how many were taken of each. A text's features for it come from dictionaries of the
+    other half of the texts, as they do for texts to be scored. Rows without a
+    text or a label are left out, and repeated rows count as often as they
+    occur. Without examples of both kinds every text gets the same score.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic")).dropna()
-
-    texts, counts = sample_texts(rows, {1: max_toxic, 0: max_ordinary})
+    texts, counts = sample_texts(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")),
+                                 labels.select(F.col(doc_id).alias("id"), F.col(toxic).cast("int").alias("toxic")), {1: max_toxic, 0: max_ordinary})
     bad, good = texts[1], texts[0]
-    dictionaries = train_dictionaries(bad or [""], good or [""])
-    saved = SavedBytes(*dictionaries)
-    features = np.array([saved.features(text) for text in (bad + good or [""])])
-    labels = np.concatenate((np.ones(len(bad)), np.zeros(len(features) - len(bad))))
+    features, found = [], []
+    for half in (0, 1):
+        saved = SavedBytes(*train_dictionaries(bad[half::2] or [""], good[half::2] or [""]))
+        for label, rows in ((1, bad[1 - half::2]), (0, good[1 - half::2])):
+            features += [saved.features(text) for text in rows]
+            found += [label] * len(rows)
+    features, marks = np.array(features or [saved.features("")]), np.array(found or [0])
     # the shares add up to the number of texts in the sample
-    shares = np.where(labels == 1, counts.get(1, 0) / max(1, len(bad)), counts.get(0, 1) / max(1, len(good)))
+    shares = np.where(marks == 1, counts.get(1, 0) / max(1, len(bad)), counts.get(0, 1) / max(1, len(good)))
     shares *= len(shares) / shares.sum()
     centre, scale = features.mean(0), features.std(0) + 1e-9
-    return ToxicityModel(*dictionaries, centre, scale, calibrate((features - centre) / scale, labels, shares))
+    return ToxicityModel(*train_dictionaries(bad or [""], good or [""]), centre, scale, calibrate((features - centre) / scale, marks, shares))
 
 
 def score_texts(texts: Iterable[str], saved: SavedBytes, model: ToxicityModel) -> np.ndarray:
