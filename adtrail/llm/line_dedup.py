@@ -4,8 +4,9 @@ Lines are compared as sets of character shingles: the ``SHINGLE`` characters
 from every character on, or the whole line if it is shorter. The least and the greatest shingle
 hash in several random orders are the line's signature, cut into bands. Lines that agree in a band are compared by the exact Jaccard
 similarity of their shingles, and those of ``SIMILARITY`` or more are linked.
-Before their texts are fetched, lines whose signatures agree in less than half of
-all values are told apart: of pairs of just that similarity, three in 10,000.
+Only lines whose numbers of different shingles allow that are compared, and
+only if their signatures agree in over half of all values: of pairs of just
+that similarity, six in 10,000 don't.
 Of each component of linked lines the first in document and line order stays.
 
 Equal lines are one node from the start, known by a 64-bit hash: among ten
@@ -31,6 +32,9 @@ from adtrail.llm.components import connected_components, kept, rows_of
 SHINGLE = 5
 BANDS = 8
 SIMILARITY = 0.8
+#: The values of a signature, two of each random order.
+VALUES = [f"value{at}" for at in range(3 * BANDS)]
+MARK_BITS = 5
 
 
 def shingles(line: Column) -> Column:
@@ -49,24 +53,33 @@ def alike(a: Column, b: Column) -> Column:
 
 
 def signatures(lines: DataFrame) -> DataFrame:
-    """Columns node, copies, bands, marks for each different line (columns node, line).
+    """Columns node, copies, size, marks0, marks1, bands for each different line (columns node, line).
 
     A band is a hash of three values. Each random order gives two, its least
-    and its greatest shingle hash. ``marks`` has a byte of each value.
+    and its greatest shingle hash. The marks have MARK_BITS of each value, and
+    ``size`` is the number of different shingles.
     """
-    each = lines.select("node", F.posexplode(shingles(F.col("line"))).alias("at", "shingle")).select("node", "at", F.xxhash64("shingle").alias("hash"))
-    names = [f"{end}{order}" for order in range(3 * BANDS // 2) for end in ("least", "greatest")]
-    values = [(F.min if name.startswith("least") else F.max)(F.xxhash64("hash", F.lit(at // 2))).alias(name) for at, name in enumerate(names)]
-    ends = each.groupBy("node").agg(F.sum(F.when(F.col("at") == 0, 1).otherwise(0)).alias("copies"), *values)
-    marks = [reduce(Column.bitwiseOR, [F.shiftleft(F.col(name).bitwiseAND(255), 8 * at) for at, name in enumerate(names[start:start + 8])]) for start in range(0, len(names), 8)]
-    return ends.select("node", "copies", F.array(*[F.xxhash64(F.lit(band), *names[3 * band:3 * band + 3]) for band in range(BANDS)]).alias("bands"), F.array(*marks).alias("marks"))
+    sized = lines.select("node", shingles(F.col("line")).alias("shingles")).select("node", F.size(F.array_distinct("shingles")).alias("size"), F.posexplode("shingles").alias("at", "shingle"))
+    each = sized.select("node", "size", "at", F.xxhash64("shingle").alias("hash"))
+    values = [(F.max if at % 2 else F.min)(F.xxhash64("hash", F.lit(at // 2))).alias(name) for at, name in enumerate(VALUES)]
+    ends = each.groupBy("node").agg(F.sum(F.when(F.col("at") == 0, 1).otherwise(0)).alias("copies"), F.max("size").alias("size"), *values)
+    marks = [reduce(Column.bitwiseOR, [F.shiftleft(F.col(name).bitwiseAND((1 << MARK_BITS) - 1), MARK_BITS * at) for at, name in enumerate(half)])
+             for half in (VALUES[::2], VALUES[1::2])]
+    return ends.select("node", "copies", "size", marks[0].alias("marks0"), marks[1].alias("marks1"), F.array(
+        *[F.xxhash64(F.lit(band), *VALUES[3 * band:3 * band + 3]) for band in range(BANDS)]).alias("bands"))
 
 
-def promising(x: Column, y: Column) -> Column:
-    """Whether two lines' marks agree in half of the values or more."""
-    same = [F.when(F.shiftrightunsigned(F.get(x, i).bitwiseXOR(F.get(y, i)), 8 * at).bitwiseAND(255) == 0, 1).otherwise(0)
-            for i in range(3 * BANDS // 8) for at in range(8)]
-    return sum(same[1:], same[0]) >= len(same) // 2
+def promising(other: str) -> Column:
+    """Whether a line may be alike another, whose columns have the prefix ``other``."""
+    def different(marks: str) -> Column:
+        """Number of values whose bits differ anywhere: each is folded into its lowest bit."""
+        differ = F.col(marks).bitwiseXOR(F.col(other + marks))
+        folded = reduce(Column.bitwiseOR, [F.shiftrightunsigned(differ, bit) for bit in range(1, MARK_BITS)], differ)
+        return F.bit_count(folded.bitwiseAND(F.lit(sum(1 << MARK_BITS * at for at in range(len(VALUES) // 2)))))
+
+    sizes = F.col("size"), F.col(f"{other}size")
+    fits = F.least(*sizes) * 100 >= F.greatest(*sizes) * round(100 * SIMILARITY)
+    return fits & (different("marks0") + different("marks1") < len(VALUES) // 2)
 
 
 def lines_of(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -76,24 +89,24 @@ def lines_of(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 
 def similar_lines(distinct: DataFrame, lines: DataFrame) -> DataFrame:
-    """Columns node, component for those distinct lines (columns node, copies, bands, marks) that resemble another.
+    """Columns node, component for those distinct lines (see ``signatures``) that resemble another.
 
     ``lines`` has the text of each node, more than once if it is repeated.
     """
     spark = lines.sparkSession
-    grouped = distinct.select("node", "copies", F.explode("bands").alias("band"))
-    shared = grouped.groupBy("band").agg(F.count("*").alias("size"), F.max_by("node", F.struct("copies", "node")).alias("top")).where("size > 1")
-    turn = F.when(F.col("node") == F.col("top"), 0).otherwise(1 + F.pmod(F.xxhash64("node"), "size"))
-    members = kept(grouped.join(shared, "band").select("band", "node", turn.alias("turn"), F.col("node").alias("component")))
-    marks = {name: distinct.select(F.col("node").alias(name), F.col("marks").alias(f"marks_{name}")) for name in "ab"}
+    known = ["size", "marks0", "marks1"]
+    grouped = distinct.select("node", "copies", *known, F.explode("bands").alias("band"))
+    shared = grouped.groupBy("band").agg(F.count("*").alias("nodes"), F.max_by("node", F.struct("copies", "node")).alias("top")).where("nodes > 1")
+    turn = F.when(F.col("node") == F.col("top"), 0).otherwise(1 + F.pmod(F.xxhash64("node"), "nodes"))
+    members = kept(grouped.join(shared, "band").select("band", "node", *known, turn.alias("turn"), F.col("node").alias("component")))
     found = spark.createDataFrame([], "node long, component long")
     until, step = 1, 64
     while not members.isEmpty():
-        hubs = members.where(F.col("turn") < until).select("band", F.col("node").alias("hub"), F.col("turn").alias("hub_turn"), F.col("component").alias("hub_component"))
+        hubs = members.where(F.col("turn") < until).select("band", F.col("node").alias("hub"), F.col("turn").alias("hub_turn"), F.col("component").alias("hub_component"),
+                                                         *[F.col(name).alias(f"hub_{name}") for name in known])
         later = (F.col("turn") > F.col("hub_turn")) | ((F.col("turn") == F.col("hub_turn")) & (F.col("node") > F.col("hub")))
-        pairs = members.join(hubs, "band").where(later & (F.col("component") != F.col("hub_component"))).select(
-            F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
-        pairs = kept(pairs.join(marks["a"], "a").join(marks["b"], "b").where(promising(F.col("marks_a"), F.col("marks_b"))).select("a", "b"))
+        pairs = kept(members.join(hubs, "band").where(later & (F.col("component") != F.col("hub_component")) & promising("hub_")).select(
+            F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         texts = rows_of(lines, wanted, "node").dropDuplicates(["node"])
         both = pairs.join(texts.select(F.col("node").alias("a"), F.col("line").alias("x")), "a").join(texts.select(F.col("node").alias("b"), F.col("line").alias("y")), "b")
@@ -101,7 +114,7 @@ def similar_lines(distinct: DataFrame, lines: DataFrame) -> DataFrame:
         found = connected_components(near.unionByName(found.select(F.col("node").alias("a"), F.col("component").alias("b"))))
         # lines that were compared with their whole group are done, and so are groups whose rest is one component
         rest = members.where(F.col("turn") >= until).drop("component").join(found, "node", "left").select(
-            "band", "node", "turn", F.coalesce("component", "node").alias("component"))
+            "band", "node", *known, "turn", F.coalesce("component", "node").alias("component"))
         open_ = rest.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("band")
         members = kept(rest.join(open_, "band"))
         until, step = until + step, step * 64

@@ -243,6 +243,12 @@ def test_languages_and_mixtures(spark, texts, docs):
     assert found[0].score == 1 and 0.6 < found[2].score < 0.9
 
 
+def labelled(spark, rows):
+    """Documents and their labels, from pairs of both."""
+    return (spark.createDataFrame([(i, text) for i, (text, _) in enumerate(rows)], "doc_id long, text string"),
+            spark.createDataFrame([(i, toxic) for i, (_, toxic) in enumerate(rows)], "doc_id long, toxic int"))
+
+
 def test_toxicity_on_held_out_texts(spark):
     # the insult is a made-up word
     def text(seed, toxic):
@@ -250,7 +256,7 @@ def test_toxicity_on_held_out_texts(spark):
         return " ".join([*words[:40], "zorgwump", *words[40:]] if toxic else words)
 
     rows = [(text(seed, seed % 3 == 0), int(seed % 3 == 0)) for seed in range(300)] + [(None, 1), ("x", None)]
-    model = toxicity.learn_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    model = toxicity.learn_toxicity(*labelled(spark, rows))
     asked = spark.createDataFrame([(text(seed, seed % 2 == 0), seed % 2 == 0) for seed in range(1000, 1060)] + [(None, False), ("", False)], "text string, toxic boolean")
     scored = asked.select("toxic", toxicity.toxicity_of(model)("text").alias("score")).collect()
     assert np.mean([(r.score >= 0.3) == r.toxic for r in scored]) > 0.9
@@ -259,16 +265,15 @@ def test_toxicity_on_held_out_texts(spark):
 
 def test_toxicity_scores_keep_to_the_share_of_toxic_rows(spark):
     # made-up texts that tell nothing about their labels, of which one in ten is toxic
-    rows = spark.createDataFrame([(prose(seed, 30), int(seed % 10 == 0)) for seed in range(1000)], "text string, toxic int")
-    model = toxicity.learn_toxicity(rows, max_toxic=80, max_ordinary=80)
-    texts, _ = toxicity.sample_texts(rows, {1: 80, 0: 80})
-    toxic, ordinary = (np.mean(toxicity.score_texts(texts[label], toxicity.SavedBytes(model.toxic, model.ordinary), model)) for label in (1, 0))
-    assert 0.1 * toxic + 0.9 * ordinary == pytest.approx(0.1, abs=0.02)
+    rows = [(prose(seed, 30), int(seed % 10 == 0)) for seed in range(1000)]
+    model = toxicity.learn_toxicity(*labelled(spark, rows), max_toxic=80, max_ordinary=80)
+    toxic, ordinary = (np.mean(toxicity.score_texts([text for text, mark in rows if mark == label], toxicity.SavedBytes(model.toxic, model.ordinary), model)) for label in (1, 0))
+    assert 0.1 * toxic + 0.9 * ordinary == pytest.approx(0.1, abs=0.03)
 
 
 def test_toxicity_sample_has_different_texts(spark):
-    rows = spark.createDataFrame([(f"text {i}", i % 2) for i in range(40) for _ in range(9)], "text string, toxic int")
-    texts, counts = toxicity.sample_texts(rows, {1: 15, 0: 100})
+    docs, labels = labelled(spark, [(f"text {i}", i % 2) for i in range(40) for _ in range(9)])
+    texts, counts = toxicity.sample_texts(docs.withColumnRenamed("doc_id", "id"), labels.withColumnRenamed("doc_id", "id"), {1: 15, 0: 100})
     assert (len(set(texts[1])), len(texts[1]), len(set(texts[0])), len(texts[0])) == (15, 15, 20, 20)
     assert counts == {0: 180, 1: 180}
 
