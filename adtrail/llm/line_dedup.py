@@ -59,8 +59,9 @@ def signatures(lines: DataFrame) -> DataFrame:
     and its greatest shingle hash. The marks have MARK_BITS of each value, and
     ``size`` is the number of different shingles.
     """
-    sized = lines.select("node", shingles(F.col("line")).alias("shingles")).select("node", F.size(F.array_distinct("shingles")).alias("size"), F.posexplode("shingles").alias("at", "shingle"))
-    each = sized.select("node", "size", "at", F.xxhash64("shingle").alias("hash"))
+    # a row of its own for the size, which is else counted anew for each shingle
+    sized = lines.select("node", shingles(F.col("line")).alias("shingles")).select("node", "shingles", F.size(F.array_distinct("shingles")).alias("size"))
+    each = sized.select("node", "size", F.posexplode("shingles").alias("at", "shingle")).select("node", "size", "at", F.xxhash64("shingle").alias("hash"))
     values = [(F.max if at % 2 else F.min)(F.xxhash64("hash", F.lit(at // 2))).alias(name) for at, name in enumerate(VALUES)]
     ends = each.groupBy("node").agg(F.sum(F.when(F.col("at") == 0, 1).otherwise(0)).alias("copies"), F.max("size").alias("size"), *values)
     marks = [reduce(Column.bitwiseOR, [F.shiftleft(F.col(name).bitwiseAND((1 << MARK_BITS) - 1), MARK_BITS * at) for at, name in enumerate(half)])
