@@ -69,10 +69,7 @@ def named_facts(ads: AdTables, zero_fill: bool = False) -> DataFrame:
     """Rows of both platforms keyed by (ad_date, media_source, campaign_name, adset_name).
 
     Social facts take their names from the dimensions (inner join: NULL or
-    unknown ids drop, repeated dimension ids multiply). When a dimension is
-    too large to broadcast, facts are first summed per (ad_date, campaign_id,
-    adset_id) so the shuffle join moves one row per key instead of one per ad;
-    sums distribute over the multiplication, so totals are unchanged.
+    unknown ids drop, repeated dimension ids multiply).
     Output measures: spend, impressions, clicks, value (NULLs kept unless
     ``zero_fill``).
     """
