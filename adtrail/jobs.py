@@ -16,8 +16,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtrail.plans import (ad_facts, ad_quality, ad_reports, approx, attribution, event_reports,
-                           loads, orders, propensity)
+from adtrail.plans import (ad_facts, ad_quality, ad_reports, approx, attribution, audiences, delivery,
+                           event_reports, loads, orders, propensity)
 from adtrail.session import shared_work_dir
 from adtrail.sources.tables import read_ad_tables, read_web_events, read_web_purchases
 
@@ -299,6 +299,25 @@ def revenue_attribution(spark: SparkSession, root: str, days: int = 30) -> DataF
     return orders.revenue_attribution(read_web_events(spark, root), read_web_purchases(spark, root), days)
 
 
+# --- audiences and alerts --------------------------------------------------------------------
+
+def abandoned_carts(spark: SparkSession, root: str) -> DataFrame:
+    return audiences.abandoned_carts(read_web_events(spark, root), read_web_purchases(spark, root))
+
+
+def device_value_segments(spark: SparkSession, root: str) -> DataFrame:
+    return audiences.device_value_segments(read_web_purchases(spark, root))
+
+
+def expired_device_erasure(spark: SparkSession, root: str, target: str | None = None, days: int = 60) -> DataFrame:
+    target = target or shared_work_dir(spark, "retained-events")
+    return audiences.erase_expired_devices(read_web_events(spark, root), read_web_purchases(spark, root), target, days)
+
+
+def campaign_delivery_alerts(spark: SparkSession, root: str, days: int = 28, deviations: float = 3.0) -> DataFrame:
+    return delivery.campaign_delivery_alerts(read_ad_tables(spark, root), days, deviations)
+
+
 # --- model --------------------------------------------------------------------------------
 
 def session_purchase_propensity(spark: SparkSession, root: str,

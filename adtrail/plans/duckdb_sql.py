@@ -67,3 +67,11 @@ def totals_sql() -> str:
 def param_sql(key: str, slot: str, params: str = "event_params") -> str:
     """Slot of the first parameter entry with the key; NULL when absent."""
     return f"(list_filter({params}, lambda p: p.key = '{key}')[1]).value.{slot}"
+
+
+def site_orders_sql(**fields: str) -> str:
+    """One row per order, with the fields of its earliest report and its greatest revenue."""
+    order = ", ".join(f"{field} NULLS LAST" for field in fields.values())
+    picked = ", ".join(f"first({field} ORDER BY event_timestamp, {order}) AS {name}" for name, field in fields.items())
+    return (f"SELECT transaction_id, min(event_timestamp) AS ordered_at, CAST(coalesce(max(purchase_revenue), 0) AS BIGINT) AS revenue, {picked} "
+            "FROM web_purchases GROUP BY transaction_id")

@@ -36,7 +36,7 @@ def read_optional(spark: SparkSession, path: str, schema: StructType | str) -> D
         return spark.createDataFrame([], schema)
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     (df.hint("rebalance", *[F.col(c) for c in partition_by]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
@@ -69,7 +69,7 @@ def load_event_shards(events: DataFrame, target: str, reload: Sequence[str] = ()
     pending = events.where(wanted) \
         .withColumn("event_date", utc_date("event_timestamp")) \
         .select(*LOADED_COLUMNS)
-    _overwrite_partitions(pending, target, ["table_suffix"])
+    overwrite_partitions(pending, target, ["table_suffix"])
     (pending.select("table_suffix").distinct()
      .withColumn("loaded_at", F.current_timestamp())
      .write.mode("append").parquet(manifest_path))
@@ -90,7 +90,7 @@ def load_ad_facts(ads: AdTables, target: str, months: Sequence[dt.date] = ()) ->
     facts = ad_facts.ad_facts_unified(ads)
     if months:
         facts = facts.where(F.col("ad_month").isin(*months))
-    _overwrite_partitions(facts, target, ["ad_month"])
+    overwrite_partitions(facts, target, ["ad_month"])
     spark = facts.sparkSession
     return spark.read.schema(facts.schema).parquet(target).select(*facts.columns)
 
@@ -113,7 +113,7 @@ def restate_ad_facts(facts: DataFrame, target: str, delivery: int) -> DataFrame:
     newer = read_optional(spark, target, rows.schema).where(F.col("delivery") > delivery).select(
         *[F.col(c).alias(f"__{c}") for c in SLICE]).distinct()
     same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in SLICE]
-    _overwrite_partitions(rows.join(newer, same, "left_anti"), target, SLICE)
+    overwrite_partitions(rows.join(newer, same, "left_anti"), target, SLICE)
     return spark.read.schema(rows.schema).parquet(target).select(*rows.columns)
 
 
