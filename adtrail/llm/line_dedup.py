@@ -53,17 +53,21 @@ def alike(a: Column, b: Column) -> Column:
 
 
 def signatures(lines: DataFrame) -> DataFrame:
-    """Columns node, copies, size, marks0, marks1, bands for each different line (columns node, line).
+    """Columns node, copies, size, marks0, marks1, bands for each different line of ``lines`` (columns node, line).
 
     A band is a hash of three values. Each random order gives two, its least
     and its greatest shingle hash. The marks have MARK_BITS of each value, and
     ``size`` is the number of different shingles.
+
+    Repeated lines are put together first. That leaves each line in the task
+    which then sums up its shingles, so the values need no shuffle of their own.
     """
+    once = lines.groupBy("node").agg(F.count("*").alias("copies"), F.first("line").alias("line")).select("node", "copies", shingles(F.col("line")).alias("shingles"))
     # a row of its own for the size, which is else counted anew for each shingle
-    sized = lines.select("node", shingles(F.col("line")).alias("shingles")).select("node", "shingles", F.size(F.array_distinct("shingles")).alias("size"))
-    each = sized.select("node", "size", F.posexplode("shingles").alias("at", "shingle")).select("node", "size", "at", F.xxhash64("shingle").alias("hash"))
+    sized = once.select("node", "copies", "shingles", F.size(F.array_distinct("shingles")).alias("size"))
+    each = sized.select("node", "copies", "size", F.explode("shingles").alias("shingle")).select("node", "copies", "size", F.xxhash64("shingle").alias("hash"))
     values = [(F.max if at % 2 else F.min)(F.xxhash64("hash", F.lit(at // 2))).alias(name) for at, name in enumerate(VALUES)]
-    ends = each.groupBy("node").agg(F.sum(F.when(F.col("at") == 0, 1).otherwise(0)).alias("copies"), F.max("size").alias("size"), *values)
+    ends = each.groupBy("node", "copies", "size").agg(*values)
     marks = [reduce(Column.bitwiseOR, [F.shiftleft(F.col(name).bitwiseAND((1 << MARK_BITS) - 1), MARK_BITS * at) for at, name in enumerate(half)])
              for half in (VALUES[::2], VALUES[1::2])]
     return ends.select("node", "copies", "size", marks[0].alias("marks0"), marks[1].alias("marks1"), F.array(
