@@ -100,8 +100,10 @@ def similar_lines(distinct: DataFrame, lines: DataFrame) -> DataFrame:
     """
     spark = lines.sparkSession
     known = ["size", "marks0", "marks1"]
-    grouped = distinct.select("node", "copies", *known, F.explode("bands").alias("band"))
-    shared = grouped.groupBy("band").agg(F.count("*").alias("nodes"), F.max_by("node", F.struct("copies", "node")).alias("top")).where("nodes > 1")
+    every = distinct.select("node", "copies", *known, F.explode("bands").alias("band"))
+    # most bands belong to one line, so the bands alone are counted before anything else is moved
+    grouped = kept(rows_of(every, every.groupBy("band").agg(F.count("*").alias("nodes")).where("nodes > 1").select("band"), "band"))
+    shared = grouped.groupBy("band").agg(F.count("*").alias("nodes"), F.max_by("node", F.struct("copies", "node")).alias("top"))
     turn = F.when(F.col("node") == F.col("top"), 0).otherwise(1 + F.pmod(F.xxhash64("node"), "nodes"))
     members = kept(grouped.join(shared, "band").select("band", "node", *known, turn.alias("turn"), F.col("node").alias("component")))
     found = spark.createDataFrame([], "node long, component long")
