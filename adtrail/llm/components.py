@@ -21,6 +21,17 @@ def kept(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """The same rows, computed once and written as a table to the shared folder.
+
+    Safe from lost executors like ``kept``, but compressed and read back in tasks
+    of even size, which suits large results and very small ones.
+    """
+    folder = shared_work_dir(df.sparkSession, "table")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def rows_of(df: DataFrame, keys: DataFrame, name: str) -> DataFrame:
     """The rows of ``df`` whose column ``name``, a number, is among the different ``keys``.
 

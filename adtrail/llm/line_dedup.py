@@ -3,10 +3,9 @@
 Lines are compared as sets of character shingles: the ``SHINGLE`` characters
 from every character on, or the whole line if it is shorter. The least and the greatest shingle
 hash in several random orders are the line's signature, cut into bands. Lines that agree in a band are compared by the exact Jaccard
-similarity of their shingles, and those of ``SIMILARITY`` or more are linked.
-Only lines whose numbers of different shingles allow that are compared, and
-only if their signatures agree in over half of all values: of pairs of just
-that similarity, six in 10,000 don't.
+similarity of their shingles (by 64-bit hash), and those of ``SIMILARITY`` or more are linked.
+Only lines whose signatures agree in over half of all values are compared: of
+pairs of just that similarity, six in 10,000 don't.
 Of each component of linked lines the first in document and line order stays.
 
 Equal lines are one node from the start, known by a 64-bit hash: among ten
@@ -27,7 +26,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtrail.llm.components import connected_components, kept, rows_of
+from adtrail.llm.components import connected_components, rows_of, written
 
 SHINGLE = 5
 BANDS = 8
@@ -35,42 +34,55 @@ SIMILARITY = 0.8
 #: The values of a signature, two of each random order.
 VALUES = [f"value{at}" for at in range(3 * BANDS)]
 MARK_BITS = 5
+#: Bytes of a character as lines are hashed, which makes every shingle a slice of known place.
+WIDTH = 4
 
 
-def shingles(line: Column) -> Column:
-    """The characters from each character on, repeats included."""
-    return F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}|\\A.{{1,{SHINGLE - 1}}}\\z))."))
+def starts(wide: Column) -> Column:
+    """Where each shingle starts in a line of WIDTH bytes a character; a shorter line is one shingle."""
+    return F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(wide) - WIDTH * (SHINGLE - 1)), F.lit(WIDTH))
+
+
+def shingle_hash(wide: Column, start: Column) -> Column:
+    return F.xxhash64(F.substring(wide, start, F.lit(WIDTH * SHINGLE)))
 
 
 def alike(a: Column, b: Column) -> Column:
     """Whether the exact Jaccard similarity of two lines is SIMILARITY or more."""
+    def shingles(wide: Column) -> Column:
+        return F.array_distinct(F.transform(starts(wide), lambda start: shingle_hash(wide, start)))
+
     def enough(sets: Column) -> Column:
         # common / (x + y - common) >= SIMILARITY, in whole numbers
         return F.size(F.array_intersect(sets["x"], sets["y"])) * round(100 + 100 * SIMILARITY) >= (F.size(sets["x"]) + F.size(sets["y"])) * round(100 * SIMILARITY)
 
-    # inside the function both sets are values, made once
-    return F.transform(F.array(F.struct(F.array_distinct(shingles(a)).alias("x"), F.array_distinct(shingles(b)).alias("y"))), enough)[0]
+    # inside the functions the lines and both sets are values, made once
+    wide = F.array(F.struct(F.encode(a, "UTF-32").alias("x"), F.encode(b, "UTF-32").alias("y")))
+    return F.transform(F.transform(wide, lambda lines: F.struct(shingles(lines["x"]).alias("x"), shingles(lines["y"]).alias("y"))), enough)[0]
 
 
 def signatures(lines: DataFrame) -> DataFrame:
-    """Columns node, copies, size, marks0, marks1, bands for each different line of ``lines`` (columns node, line).
+    """Columns node, copies, marks0, marks1, bands for each different line of ``lines`` (columns node, line).
 
-    A band is a hash of three values. Each random order gives two, its least
-    and its greatest shingle hash. The marks have MARK_BITS of each value, and
-    ``size`` is the number of different shingles.
+    A band is a hash of three values. A hash of 64 bits gives two random orders,
+    by its upper and its lower half, and each order two values, its least and its
+    greatest shingle. The marks have MARK_BITS of each value.
 
     Repeated lines are put together first. That leaves each line in the task
     which then sums up its shingles, so the values need no shuffle of their own.
     """
-    once = lines.groupBy("node").agg(F.count("*").alias("copies"), F.first("line").alias("line")).select("node", "copies", shingles(F.col("line")).alias("shingles"))
-    # a row of its own for the size, which is else counted anew for each shingle
-    sized = once.select("node", "copies", "shingles", F.size(F.array_distinct("shingles")).alias("size"))
-    each = sized.select("node", "copies", "size", F.explode("shingles").alias("shingle")).select("node", "copies", "size", F.xxhash64("shingle").alias("hash"))
-    values = [(F.max if at % 2 else F.min)(F.xxhash64("hash", F.lit(at // 2))).alias(name) for at, name in enumerate(VALUES)]
-    ends = each.groupBy("node", "copies", "size").agg(*values)
+    once = lines.groupBy("node").agg(F.count("*").alias("copies"), F.first("line").alias("line")).select("node", "copies", F.encode("line", "UTF-32").alias("wide"))
+    each = once.select("node", "copies", "wide", F.explode(starts(F.col("wide"))).alias("start")).select(
+        "node", "copies", shingle_hash(F.col("wide"), F.col("start")).alias("hash"))
+
+    def order(number: int) -> Column:
+        again = F.xxhash64("hash", F.lit(number // 2))
+        return again.bitwiseAND(0xFFFFFFFF) if number % 2 else F.shiftright(again, 32)
+
+    ends = each.groupBy("node", "copies").agg(*[(F.max if at % 2 else F.min)(order(at // 2)).alias(name) for at, name in enumerate(VALUES)])
     marks = [reduce(Column.bitwiseOR, [F.shiftleft(F.col(name).bitwiseAND((1 << MARK_BITS) - 1), MARK_BITS * at) for at, name in enumerate(half)])
              for half in (VALUES[::2], VALUES[1::2])]
-    return ends.select("node", "copies", "size", marks[0].alias("marks0"), marks[1].alias("marks1"), F.array(
+    return ends.select("node", "copies", marks[0].alias("marks0"), marks[1].alias("marks1"), F.array(
         *[F.xxhash64(F.lit(band), *VALUES[3 * band:3 * band + 3]) for band in range(BANDS)]).alias("bands"))
 
 
@@ -82,9 +94,7 @@ def promising(other: str) -> Column:
         folded = reduce(Column.bitwiseOR, [F.shiftrightunsigned(differ, bit) for bit in range(1, MARK_BITS)], differ)
         return F.bit_count(folded.bitwiseAND(F.lit(sum(1 << MARK_BITS * at for at in range(len(VALUES) // 2)))))
 
-    sizes = F.col("size"), F.col(f"{other}size")
-    fits = F.least(*sizes) * 100 >= F.greatest(*sizes) * round(100 * SIMILARITY)
-    return fits & (different("marks0") + different("marks1") < len(VALUES) // 2)
+    return different("marks0") + different("marks1") < len(VALUES) // 2
 
 
 def lines_of(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -99,23 +109,22 @@ def similar_lines(distinct: DataFrame, lines: DataFrame) -> DataFrame:
     ``lines`` has the text of each node, more than once if it is repeated.
     """
     spark = lines.sparkSession
-    known = ["size", "marks0", "marks1"]
+    known = ["marks0", "marks1"]
     every = distinct.select("node", "copies", *known, F.explode("bands").alias("band"))
     # most bands belong to one line, so the bands alone are counted before anything else is moved
-    grouped = kept(rows_of(every, every.groupBy("band").agg(F.count("*").alias("nodes")).where("nodes > 1").select("band"), "band"))
+    grouped = written(rows_of(every, every.groupBy("band").agg(F.count("*").alias("nodes")).where("nodes > 1").select("band"), "band"))
     shared = grouped.groupBy("band").agg(F.count("*").alias("nodes"), F.max_by("node", F.struct("copies", "node")).alias("top"))
     turn = F.when(F.col("node") == F.col("top"), 0).otherwise(1 + F.pmod(F.xxhash64("node"), "nodes"))
-    members = kept(grouped.join(shared, "band").select("band", "node", *known, turn.alias("turn"), F.col("node").alias("component")))
+    members = written(grouped.join(shared, "band").select("band", "node", *known, turn.alias("turn"), F.col("node").alias("component")))
+    texts = written(rows_of(lines, members.select("node").distinct(), "node").dropDuplicates(["node"]))
     found = spark.createDataFrame([], "node long, component long")
     until, step = 1, 64
     while not members.isEmpty():
         hubs = members.where(F.col("turn") < until).select("band", F.col("node").alias("hub"), F.col("turn").alias("hub_turn"), F.col("component").alias("hub_component"),
                                                          *[F.col(name).alias(f"hub_{name}") for name in known])
         later = (F.col("turn") > F.col("hub_turn")) | ((F.col("turn") == F.col("hub_turn")) & (F.col("node") > F.col("hub")))
-        pairs = kept(members.join(hubs, "band").where(later & (F.col("component") != F.col("hub_component")) & promising("hub_")).select(
+        pairs = written(members.join(hubs, "band").where(later & (F.col("component") != F.col("hub_component")) & promising("hub_")).select(
             F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        texts = rows_of(lines, wanted, "node").dropDuplicates(["node"])
         both = pairs.join(texts.select(F.col("node").alias("a"), F.col("line").alias("x")), "a").join(texts.select(F.col("node").alias("b"), F.col("line").alias("y")), "b")
         near = both.where(alike(F.col("x"), F.col("y"))).select("a", "b")
         found = connected_components(near.unionByName(found.select(F.col("node").alias("a"), F.col("component").alias("b"))))
@@ -123,7 +132,7 @@ def similar_lines(distinct: DataFrame, lines: DataFrame) -> DataFrame:
         rest = members.where(F.col("turn") >= until).drop("component").join(found, "node", "left").select(
             "band", "node", *known, "turn", F.coalesce("component", "node").alias("component"))
         open_ = rest.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("band")
-        members = kept(rest.join(open_, "band"))
+        members = written(rest.join(open_, "band"))
         until, step = until + step, step * 64
     return found
 
@@ -135,11 +144,11 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "at")
     lines = lines_of(docs, doc_id, text).select(F.xxhash64("line").alias("node"), place.alias("place"), "line")
-    distinct = kept(signatures(lines))
+    distinct = written(signatures(lines))
     found = similar_lines(distinct, lines.select("node", "line"))
     judged = distinct.select("node", "copies").join(found, "node", "left").where("copies > 1 or component is not null").select(
         "node", F.coalesce("component", "node").alias("component"))
-    places = kept(lines.select("node", "place").join(judged, "node").select("component", "place"))
+    places = written(lines.select("node", "place").join(judged, "node").select("component", "place"))
     stays = places.groupBy("component").agg(F.min("place").alias("stays"))
     return places.join(stays, "component").where(~F.col("place").eqNullSafe(F.col("stays"))).groupBy(
         "place.doc_id", "place.text_hash").agg(F.array_sort(F.collect_set("place.at")).alias("lines"))
