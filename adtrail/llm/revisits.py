@@ -3,7 +3,8 @@
 A crawler that gets "304 Not Modified" stores a revisit record without a body.
 Each is joined, by canonical URL, to the latest full response captured before
 it. If a validator that both carry (ETag, else Last-Modified) differs, the
-revisit does not belong to that response. Otherwise it takes the response's
+revisit does not belong to that response; a weak ETag (``W/"x"``) equals the
+strong one of the same value, as for caches. Otherwise it takes the response's
 payload, and its headers with those updated that a 304 may carry.
 
 The join is in two steps, so that a URL with a large part of all captures is
@@ -69,7 +70,8 @@ def resolve_revisits(captures: DataFrame, period_seconds: int = 86_400) -> DataF
         return F.get(F.filter(headers, lambda e: e["key"] == name), F.lit(0))["value"]
 
     own, stored = F.col("headers"), F.col("response.headers")
-    same = F.coalesce(*[header(own, name) == header(stored, name) for name in ("etag", "last-modified")], F.lit(True))
+    etags = [F.regexp_replace(F.trim(header(headers, "etag")), "^W/", "") for headers in (own, stored)]
+    same = F.coalesce(etags[0] == etags[1], header(own, "last-modified") == header(stored, "last-modified"), F.lit(True))
     updates = F.filter(own, lambda e: e["key"].isin(*PERMITTED))
     names = F.transform(updates, lambda e: e["key"])
     merged = F.map_from_entries(F.concat(F.filter(stored, lambda e: ~F.array_contains(names, e["key"])), updates))

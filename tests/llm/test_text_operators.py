@@ -293,6 +293,17 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert found["v1"].headers == {"etag": "1", "date": "d2", "content-type": "t"} and found["v1"].payload_digest == "p1"
 
 
+def test_weak_and_strong_etags_of_revisits_are_equal(spark):
+    url, start = "http://site.example/a", datetime(2024, 1, 1)
+    tags = {"weak": 'W/"x"', "strong": '"x"', "other": 'W/"y"', "case": 'w/"x"'}
+    rows = [("full", url, start, "response", 200, {"ETag": '"x"'}, "p")] + [
+        (name, url, start + timedelta(hours=1), "revisit", 304, {"ETag": tag}, None) for name, tag in tags.items()]
+    captures = spark.createDataFrame(
+        rows, "record_id string, url string, captured_at timestamp, record_type string, status int, headers map<string,string>, payload_digest string")
+    found = {r.record_id: r.outcome for r in revisits.resolve_revisits(captures).collect()}
+    assert found == {"weak": "resolved", "strong": "resolved", "other": "changed", "case": "changed"}
+
+
 def test_components_of_a_path_and_repeated_edges(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 60), (60, 50), (70, 70), (None, 1)], "a long, b long")
     found = {r.node: r.component for r in components.connected_components(edges).collect()}
