@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from adtrail import jobs
 from adtrail.functions.events import MICROS_PER_DAY
@@ -85,3 +86,19 @@ def test_stopped_campaigns_and_unusual_days_raise_alerts(spark, sf001):
     assert (stopped.total, stopped.expected, stopped.spread, stopped.deviation, stopped.alert) == (0, 100.0, 0.0, None, True)
     assert found["spend", 27].expected is None and found["spend", 28].expected == 100.0
     assert not any(r.alert for (name, _), r in found.items() if name == "value")
+
+
+def test_rows_without_a_device_do_not_meet_in_one_task(spark):
+    events, _ = tables(spark, [event(day, "page_view", None) for day in range(200)] + [event(1, "page_view", "gone"), event(2, "page_view", "here")], [])
+    expired = spark.createDataFrame([("gone",)], "user_pseudo_id string")
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in conf}
+    for name, value in conf.items():
+        spark.conf.set(name, value)
+    try:
+        left = audiences.without_devices(events, expired).select("user_pseudo_id", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(left) == 201 and {r.user_pseudo_id for r in left} == {None, "here"}
+    assert len({r.task for r in left if r.user_pseudo_id is None}) > 4
