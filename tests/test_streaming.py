@@ -74,3 +74,14 @@ def test_many_batches_leave_two_versions_of_a_day(spark, tmp_path):
     assert {tuple(r) for r in spark.read.schema("day int, tag string, n long").parquet(target).select("day", "tag", "n").collect()} == {(1, "a", 9), (None, "a", 16), (2, "b", 5)}
     assert {day.name: len(list(day.glob("side=*"))) for day in Path(folder, "merged").glob("day=*")} == {
         "day=1": 2, "day=__HIVE_DEFAULT_PARTITION__": 2, "day=2": 1}
+
+
+def test_ingest_writes_shards_side_by_side(spark, tmp_path, monkeypatch):
+    run, during = streams._run, []
+    monkeypatch.setattr(streams, "_run", lambda *args: (during.append(int(spark.conf.get(streams.OPEN_FILES))), run(*args)))
+    before = spark.conf.get(streams.OPEN_FILES)
+    events = read_web_events(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    land(events, f"{tmp_path}/landing")
+    landed = streams.ingest_events(spark, f"{tmp_path}/landing", f"{tmp_path}/table", f"{tmp_path}/checkpoint")
+    assert during == [streams.OPEN_SHARDS] and spark.conf.get(streams.OPEN_FILES) == before
+    same_rows(landed.drop("event_date"), spark.read.schema(events.schema).parquet(f"{tmp_path}/landing"))
