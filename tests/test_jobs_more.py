@@ -172,3 +172,9 @@ def test_shard_load_keeps_events_without_a_shard(spark, sf001):
         for _ in range(2):
             loaded = loads.load_event_shards(events, target)
             assert (loaded.count(), loaded.where("table_suffix is null").count()) == (25, 5)
+
+
+def test_correlation_by_channel_sorts_no_pages(spark):
+    events = read_web_events(spark, data_dir("sf0.001"))
+    plan = event_reports.engagement_correlation_by_channel(events)._jdf.queryExecution().optimizedPlan().toString()
+    assert "page_location" not in plan and "category" not in plan.split("Relation")[0]
