@@ -188,6 +188,21 @@ def test_line_dedup_finds_lines_with_one_character_changed(spark):
     assert drop == {i: [1, 2] for i in range(len(lines))}
 
 
+def test_line_dedup_compares_groups_too_large_for_one_pass(spark, monkeypatch):
+    # made-up lines: copies of two bases, each with another character changed
+    monkeypatch.setattr(line_dedup, "GROUP", 4)
+    bases = [prose(seed, 40) for seed in (400, 401)]
+    lines = [base[:at] + "Z" + base[at + 1:] for at in range(10, 70, 3) for base in bases]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert {r.doc_id: r.lines for r in line_dedup.repeated_lines(docs).collect()} == {i: [0] for i in range(2, len(lines))}
+
+
+def test_lines_do_not_carry_the_text_of_their_document(spark):
+    docs = spark.createDataFrame([(1, "a\nb")], "doc_id long, text string")
+    plan = line_dedup.lines_of(docs, "doc_id", "text")._jdf.queryExecution().optimizedPlan().toString()
+    assert "xxhash64(text" in plan[plan.index("Generate"):] and "xxhash64(text" not in plan[:plan.index("Generate")]
+
+
 def test_short_lines_of_least_similarity_share_a_band(spark):
     # 8 of 10 shingles are common
     lines = ["".join(random.Random(seed).choices("abcdefghijklmnopqrstuvwxyz", k=14)) for seed in range(2000)]
