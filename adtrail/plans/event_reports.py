@@ -12,7 +12,7 @@ computed in one aggregation per session and joined to nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -314,25 +314,23 @@ def session_rows(events: DataFrame) -> DataFrame:
     ).where(F.col("user_pseudo_id").isNotNull() & F.col(SID).isNotNull())
 
 
-def session_features(events: DataFrame, first_page: bool = True) -> DataFrame:
+def session_features(events: DataFrame, more: Mapping[str, Column] | None = None) -> DataFrame:
     """One row per (user_pseudo_id, ga_session_id) with its engagement and purchase features.
 
     Columns: user_pseudo_id, ga_session_id, events, is_engaged_count,
     activity_time_msec, purchased, purchase_events, first_ts, last_ts,
-    landing_page, first_channel (source, medium of the earliest event),
-    first_device, first_page, min_session_number, first_purchase_ts. Without
-    ``first_page`` the device and page of the earliest event are left out, which
-    makes the rows that are sorted for it much shorter.
+    landing_page, first_source and first_medium (of the earliest event),
+    min_session_number, first_purchase_ts, and ``more`` aggregates of the rows
+    of ``session_rows`` by their names.
     """
+    more = more or {}
     is_start = F.col("event_name") == "session_start"
     landing = F.min(F.when(is_start, F.struct(
         F.col("event_timestamp"), F.col("page_location").isNull(), F.col("page_location"))))
-    # they come last in the order, so the channel is the same without them
-    page = [F.col("device.category").alias("device"), F.col("page_location").isNull().alias("no_page"), F.col("page_location").alias("page")] if first_page else []
     first = F.min(F.struct(
         F.col("event_timestamp"),
         F.col("traffic_source.source").isNull(), F.col("traffic_source.source"),
-        F.col("traffic_source.medium").isNull(), F.col("traffic_source.medium"), *page))
+        F.col("traffic_source.medium").isNull(), F.col("traffic_source.medium")))
     is_purchase = F.col("event_name") == "purchase"
     agg = session_rows(events).groupBy("user_pseudo_id", SID).agg(
         F.count(F.lit(1)).alias("events"),
@@ -344,14 +342,15 @@ def session_features(events: DataFrame, first_page: bool = True) -> DataFrame:
         F.max("event_timestamp").alias("last_ts"),
         F.min(F.when(is_purchase, F.col("event_timestamp"))).alias("first_purchase_ts"),
         F.min("ga_session_number").alias("min_session_number"),
-        landing.alias("__landing"), first.alias("__first"))
+        landing.alias("__landing"), first.alias("__first"),
+        *[value.alias(name) for name, value in more.items()])
     return agg.select(
         "user_pseudo_id", SID, "events", "is_engaged_count", "activity_time_msec", "purchased",
         "purchase_events", "first_ts", "last_ts", "first_purchase_ts", "min_session_number",
         F.col("__landing.page_location").alias("landing_page"),
         F.col("__first.source").alias("first_source"),
         F.col("__first.medium").alias("first_medium"),
-        *[F.col(f"__first.{name}").alias(f"first_{name}") for name in ("device", "page") if first_page],
+        *more,
     )
 
 
@@ -373,7 +372,7 @@ def engagement_purchase_correlation(events: DataFrame) -> DataFrame:
 
 def engagement_correlation_by_channel(events: DataFrame) -> DataFrame:
     """The two correlations per traffic channel of each session's earliest event."""
-    s = session_features(events, first_page=False)
+    s = session_features(events)
     return s.groupBy(F.col("first_source").alias("source"),
                      F.col("first_medium").alias("medium")).agg(
         F.count(F.lit(1)).alias("sessions"),

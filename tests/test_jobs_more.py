@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from adtrail import jobs
 from adtrail.__main__ import options
-from adtrail.plans import attribution, event_reports, loads
+from adtrail.plans import attribution, event_reports, loads, propensity
 from adtrail.sources.tables import read_ad_tables, read_web_events
 
 from .conftest import data_dir
@@ -150,6 +150,23 @@ def test_propensity_scores_later_sessions_with_auc(spark, dataset):
     assert auc >= 0.65
 
 
+def test_propensity_features_take_the_first_event_without_sorting_events(spark):
+    def event(user, at, name, source, page):
+        params = [("ga_session_id", (None, 1)), ("page_location", (page, None))]
+        return (user, at, name, (source, None), ("mobile",), params)
+
+    rows = [event("a", 5, "purchase", "x", "https://shop/cart?id=1"), event("a", 3, "page_view", "y", "https://shop/?id=2"),
+            event("a", 4, "page_view", "x", "https://shop/new"), event("b", 9, "page_view", None, None)]
+    events = spark.createDataFrame(rows, "user_pseudo_id string, event_timestamp long, event_name string, traffic_source struct<source string, medium string>, "
+                                         "device struct<category string>, event_params array<struct<key string, value struct<string_value string, int_value long>>>")
+    features = propensity.propensity_features(events)
+    assert {r.user_pseudo_id: (r.first_ts, r.other_events, r.device_category, r.source, r.medium, r.first_path, r.label) for r in features.collect()} == {
+        "a": (3, 2.0, "mobile", "y", "(missing)", "/", 1.0), "b": (9, 1.0, "mobile", "(missing)", "(missing)", "(missing)", 0.0)}
+    plan = features._jdf.queryExecution().sparkPlan().toString()
+    # names are looked up by a sorted table of the different ones; sessions are aggregated by hash
+    assert "SortAggregate(key=[user_pseudo_id" not in plan and "HashAggregate(keys=[user_pseudo_id" in plan
+
+
 def test_shard_load_adds_only_new_days(spark, sf001, tmp_path):
     from pyspark.sql import functions as F
 
