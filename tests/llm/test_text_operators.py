@@ -211,6 +211,15 @@ def test_short_lines_of_least_similarity_share_a_band(spark):
     assert np.mean([not bands[2 * i].isdisjoint(bands[2 * i + 1]) for i in range(len(lines))]) > 0.985
 
 
+def test_unlike_lines_rarely_share_a_band(spark):
+    # made-up lines of few different syllables, which have about one in ten shingles in common
+    rng = random.Random(6)
+    syllables = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=2)) for _ in range(24)]
+    rows = [(i, "".join(rng.choices(syllables, k=1500))) for i in range(600)]
+    bands = Counter(band for r in line_dedup.signatures(spark.createDataFrame(rows, "node long, line string")).collect() for band in r.bands)
+    assert sum(n * (n - 1) // 2 for n in bands.values()) < 600
+
+
 def test_text_scores_equal_plain_counts_and_escapes(docs, texts, nothing):
     rows = {r.doc_id: r for r in text_scores.score_texts(docs, docs.where("doc_id > 4")).collect()}
     counts = Counter(w for text in texts[5:] for w in [*(text or "").encode().lower().split(), b""])
