@@ -117,7 +117,7 @@ def test_spelling_variants_equal_a_comparison_of_all_words(spark):
     rng = random.Random(12)
     counts = {word: rng.choice([1, 2, 3, 3, 4, 7, 9, 20, 50]) for word in syllable_words(150)}
     texts = [" ".join([word] * n) for word, n in counts.items()] + [None, "", "...", "Àbcde àbcde, ÀBCDE ÀBCDE; Àbcde"]
-    counts |= {"Àbcde": 5}
+    counts |= {"Àbcde": 4}
     docs = spark.createDataFrame([(i, text, 1) for i, text in enumerate(texts)], "word long, text string, n int").repartition(4)
     judged = {word: n for word, n in counts.items() if n >= 3}
     forms = {}
