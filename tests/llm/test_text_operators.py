@@ -9,6 +9,7 @@ from collections import Counter
 from datetime import datetime, timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -197,6 +198,20 @@ def test_line_dedup_compares_groups_too_large_for_one_pass(spark, monkeypatch):
     assert {r.doc_id: r.lines for r in line_dedup.repeated_lines(docs).collect()} == {i: [0] for i in range(2, len(lines))}
 
 
+def test_lines_are_cut_once_for_all_they_are_compared_with(monkeypatch):
+    # made-up lines: variants of one base that are not alike, and a near copy of the first
+    base = prose(402, 40)
+    lines = [base[:at] + "".join(random.Random(at).choices("ABCDEFGH", k=30)) + base[at + 30:] for at in range(0, 120, 30)]
+    lines.append(lines[0] + ".")
+    rows = [(7, node, list(range(node)), line) for node, line in enumerate(lines)] + [(8, 0, [], lines[0]), (8, 1, [0], lines[1])]
+    cut, shingles = [], line_dedup.shingles
+    monkeypatch.setattr(line_dedup, "shingles", lambda line: cut.append(line) or shingles(line))
+    batches = [pa.RecordBatch.from_pylist([dict(zip(("cell", "node", "hubs", "line"), row)) for row in part], pa.schema(
+        [("cell", pa.int64()), ("node", pa.int64()), ("hubs", pa.list_(pa.int64())), ("line", pa.string())])) for part in (rows[:3], rows[3:])]
+    assert [(r["a"], r["b"]) for batch in line_dedup.alike(iter(batches)) for r in batch.to_pylist()] == [(4, 0)]
+    assert len(cut) == len(rows)
+
+
 def test_lines_do_not_carry_the_text_of_their_document(spark):
     docs = spark.createDataFrame([(1, "a\nb")], "doc_id long, text string")
     plan = line_dedup.lines_of(docs, "doc_id", "text")._jdf.queryExecution().optimizedPlan().toString()
