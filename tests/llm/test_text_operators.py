@@ -9,7 +9,6 @@ from collections import Counter
 from datetime import datetime, timedelta
 
 import numpy as np
-import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -198,18 +197,28 @@ def test_line_dedup_compares_groups_too_large_for_one_pass(spark, monkeypatch):
     assert {r.doc_id: r.lines for r in line_dedup.repeated_lines(docs).collect()} == {i: [0] for i in range(2, len(lines))}
 
 
-def test_lines_are_cut_once_for_all_they_are_compared_with(monkeypatch):
+def test_lines_are_cut_once_for_all_they_are_compared_with(spark):
     # made-up lines: variants of one base that are not alike, and a near copy of the first
     base = prose(402, 40)
     lines = [base[:at] + "".join(random.Random(at).choices("ABCDEFGH", k=30)) + base[at + 30:] for at in range(0, 120, 30)]
     lines.append(lines[0] + ".")
-    rows = [(7, node, list(range(node)), line) for node, line in enumerate(lines)] + [(8, 0, [], lines[0]), (8, 1, [0], lines[1])]
-    cut, shingles = [], line_dedup.shingles
-    monkeypatch.setattr(line_dedup, "shingles", lambda line: cut.append(line) or shingles(line))
-    batches = [pa.RecordBatch.from_pylist([dict(zip(("cell", "node", "hubs", "line"), row)) for row in part], pa.schema(
-        [("cell", pa.int64()), ("node", pa.int64()), ("hubs", pa.list_(pa.int64())), ("line", pa.string())])) for part in (rows[:3], rows[3:])]
-    assert [(r["a"], r["b"]) for batch in line_dedup.alike(iter(batches)) for r in batch.to_pylist()] == [(4, 0)]
-    assert len(cut) == len(rows)
+    texts = spark.createDataFrame(list(enumerate(lines)), "node long, line string")
+    found = line_dedup.alike(spark.createDataFrame([(node, hub) for node in range(len(lines)) for hub in range(node)], "node long, hub long"), texts)
+    assert [(r.a, r.b) for r in found.collect()] == [(4, 0)]
+    # below the row of each member the line that all are compared with is cut, above it the member's own
+    above, below = found._jdf.queryExecution().optimizedPlan().toString().split("explode(members", 1)
+    assert above.count("UTF-32") == 1 and below.count("UTF-32") == 1
+
+
+def test_near_copies_of_a_line_need_few_comparisons_and_only_spark_functions(spark, monkeypatch):
+    # made-up lines: copies of one base, each with another character changed
+    base, pairs, plans, alike, written = prose(403, 60), [], [], line_dedup.alike, line_dedup.written
+    monkeypatch.setattr(line_dedup, "alike", lambda some, texts: pairs.append(some.count()) or alike(some, texts))
+    monkeypatch.setattr(line_dedup, "written", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or written(df))
+    docs = spark.createDataFrame([(at, base[:at] + "Z" + base[at + 1:]) for at in range(200)], "doc_id long, text string")
+    assert line_dedup.repeated_lines(docs).count() == 199
+    assert sum(pairs) < 3 * 200
+    assert plans and not any(re.search("Python|Arrow|Pandas", plan) for plan in plans)
 
 
 def test_lines_do_not_carry_the_text_of_their_document(spark):
